@@ -92,6 +92,47 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return one.select(F.inline(F.array(*cells)))
 
 
+def complete_correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Correlation matrix over rows where every column is non-NULL (two passes).
+
+    The first pass computes the column means (a one-row aggregate); the second
+    sums centred products, so all 78+ pairs of a 12-column matrix are plain
+    sums in one map-side-combined aggregate instead of hundreds of ``regr_*``
+    buffers.  Centring first keeps the sums numerically stable.
+    """
+    cols = list(cols)
+    x = {c: F.col(c).cast("double") for c in cols}
+    means = df.agg(*[F.avg(x[c]).alias(c) for c in cols], F.count(F.lit(1)).alias("_n")).first()
+    n = means["_n"]
+    if not n:
+        centred = {c: x[c] for c in cols}
+    else:
+        centred = {c: x[c] - F.lit(means[c]) for c in cols}
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, a in enumerate(cols):
+        aggs.append(F.sum(x[a] * x[a]).alias(f"q_{i}"))
+        for j in range(i, len(cols)):
+            aggs.append(F.sum(centred[a] * centred[cols[j]]).alias(f"s_{i}_{j}"))
+    one = df.agg(*aggs)
+
+    def sxx(i: int):
+        # A constant column has (numerically) zero spread around its mean.
+        v = F.col(f"s_{i}_{i}")
+        return F.when(v > F.lit(1e-12) * F.col(f"q_{i}"), v)
+
+    cells = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            lo, hi = min(i, j), max(i, j)
+            valid = (F.col("_n") >= 2) & sxx(i).isNotNull() & sxx(j).isNotNull()
+            if i == j:
+                v = F.when(valid, F.lit(1.0))
+            else:
+                v = F.when(valid, F.col(f"s_{lo}_{hi}") / F.sqrt(sxx(i) * sxx(j)))
+            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), v.alias("corr")))
+    return one.select(F.inline(F.array(*cells)))
+
+
 def climate_correlation(panel: DataFrame) -> DataFrame:
     """4 x 4 correlation matrix of cases and the three weather measures."""
     return correlation_matrix(panel, CLIMATE)
@@ -103,7 +144,7 @@ def lagged_correlation(panel: DataFrame, lags: Sequence[int] = EXPLORE_LAGS) ->
     lagged = lag_columns(cols=CLIMATE, lags=lags)
     names = CLIMATE + list(lagged)
     wide = panel.select(*CLIMATE, *[e.alias(n) for n, e in lagged.items()]).na.drop(how="any")
-    return correlation_matrix(wide, names)
+    return complete_correlation_matrix(wide, names)
 
 
 def monthly_box_stats(panel: DataFrame, value: str = TARGET) -> DataFrame:

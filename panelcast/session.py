@@ -39,3 +39,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "panelcast", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str = "materialized"):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Cuts the lineage of tables that are re-read many times (feature tables
+    feeding several model fits) and of wide plans whose optimisation would
+    otherwise grow with the number of derived columns.  The written table lives
+    in the shared folder, so it survives executor loss (unlike a local
+    checkpoint), and it is columnar, so later projections read only what they use.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
