@@ -48,6 +48,9 @@ TSV_OPTIONS = {
     "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
     "encoding": "UTF-8",
+    # Names are delivered with stray spaces; keep text exactly as written.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
