@@ -194,8 +194,9 @@ def forecast_band(
         w = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(w)
     b = b.withColumn("_w", w.cast("double"))
     means = b.groupBy("run_id", "dt_notificacao", "_b").agg(
-        (F.sum(F.col("_w") * F.col("actual")) / F.sum("_w")).alias("_ma"),
-        (F.sum(F.col("_w") * F.col("predicted")) / F.sum("_w")).alias("_mp"),
+        # A resample that drew no row of a small group has no mean (NULL).
+        F.try_divide(F.sum(F.col("_w") * F.col("actual")), F.sum("_w")).alias("_ma"),
+        F.try_divide(F.sum(F.col("_w") * F.col("predicted")), F.sum("_w")).alias("_mp"),
     )
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     band = means.groupBy("run_id", "dt_notificacao").agg(
