@@ -7,6 +7,7 @@ joined back are broadcast with a bound that does not grow with the data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.stats import pearson
 from panelcast.operators.features import lag_columns
+from panelcast.session import materialize
 from panelcast.spec import ENTITY, EXPLORE_LAGS, PERIOD, RAIN, TARGET, TEMP, WIND
 
 CLIMATE = [TARGET, RAIN, TEMP, WIND]
@@ -93,44 +95,43 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def complete_correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Correlation matrix over rows where every column is non-NULL (two passes).
+    """Correlation matrix over rows where every column is non-NULL.
 
-    The first pass computes the column means (a one-row aggregate); the second
-    sums centred products, so all 78+ pairs of a 12-column matrix are plain
-    sums in one map-side-combined aggregate instead of hundreds of ``regr_*``
-    buffers.  Centring first keeps the sums numerically stable.
+    Pass one computes means and variances of the assembled vectors
+    (``Summarizer``, numerically stable); pass two is MLlib's distributed
+    Gramian (``Correlation.corr``) on the mean-centred vectors.  Only the
+    d x d result (d = number of columns) reaches the driver.  Constant columns
+    and fewer than two rows give NULL.
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Correlation, Summarizer
+
     cols = list(cols)
-    x = {c: F.col(c).cast("double") for c in cols}
-    means = df.agg(*[F.avg(x[c]).alias(c) for c in cols], F.count(F.lit(1)).alias("_n")).first()
-    n = means["_n"]
-    if not n:
-        centred = {c: x[c] for c in cols}
+    spark = df.sparkSession
+    vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(df.select(*[F.col(c).cast("double") for c in cols]))
+    stats = vec.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("_v")).alias("s")).first()["s"]
+    n = int(stats["count"])
+    means = stats["mean"].toArray() if n else [0.0] * len(cols)
+    var = stats["variance"].toArray() if n > 1 else [0.0] * len(cols)
+    ok = [n >= 2 and v > 0 and math.isfinite(v) for v in var]
+    if n >= 2:
+        centred = vec.select(array_to_vector(F.array(*[F.col(c) - F.lit(float(m)) for c, m in zip(cols, means)])).alias("_c"))
+        corr = Correlation.corr(centred, "_c", "pearson").first()[0].toArray()
     else:
-        centred = {c: x[c] - F.lit(means[c]) for c in cols}
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, a in enumerate(cols):
-        aggs.append(F.sum(x[a] * x[a]).alias(f"q_{i}"))
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(centred[a] * centred[cols[j]]).alias(f"s_{i}_{j}"))
-    one = df.agg(*aggs)
-
-    def sxx(i: int):
-        # A constant column has (numerically) zero spread around its mean.
-        v = F.col(f"s_{i}_{i}")
-        return F.when(v > F.lit(1e-12) * F.col(f"q_{i}"), v)
-
-    cells = []
+        corr = None
+    rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            valid = (F.col("_n") >= 2) & sxx(i).isNotNull() & sxx(j).isNotNull()
-            if i == j:
-                v = F.when(valid, F.lit(1.0))
+            if not (ok[i] and ok[j]):
+                v = None
+            elif i == j:
+                v = 1.0
             else:
-                v = F.when(valid, F.col(f"s_{lo}_{hi}") / F.sqrt(sxx(i) * sxx(j)))
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), v.alias("corr")))
-    return one.select(F.inline(F.array(*cells)))
+                v = float(corr[i][j])
+                v = v if math.isfinite(v) else None
+            rows.append((a, b, v))
+    return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def climate_correlation(panel: DataFrame) -> DataFrame:
@@ -144,7 +145,8 @@ def lagged_correlation(panel: DataFrame, lags: Sequence[int] = EXPLORE_LAGS) ->
     lagged = lag_columns(cols=CLIMATE, lags=lags)
     names = CLIMATE + list(lagged)
     wide = panel.select(*CLIMATE, *[e.alias(n) for n, e in lagged.items()]).na.drop(how="any")
-    return complete_correlation_matrix(wide, names)
+    # Both passes of the matrix read the same 12 columns: write them once.
+    return complete_correlation_matrix(materialize(wide, "lagged_rows"), names)
 
 
 def monthly_box_stats(panel: DataFrame, value: str = TARGET) -> DataFrame:

@@ -18,7 +18,7 @@ from panelcast.operators.positions import line_bucket, with_positions
 from panelcast.operators.profiles import null_profile as profile_columns
 from panelcast.operators.profiles import zero_share
 from panelcast.plans.inputs import extract_lines
-from panelcast.session import new_work_dir
+from panelcast.session import materialize, new_work_dir
 from panelcast.sources.extracts import read_extract_files, typed_lines
 from panelcast.sources.sinks import write_parquet
 from panelcast.spec import CONTENT_COLUMNS, DATE_TEXT, ENTITY, EXTRACT_COLUMNS, TEMP, WEATHER
@@ -57,7 +57,7 @@ def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_order_fill(lines: DataFrame, method: str, rows_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
     """Fill the parsed weather of all lines by position in delivery order,
-    ignoring municipality (the reference's whole-file interpolation)."""
+    ignoring municipality (the compatibility fill)."""
     parsed = cleaning.parse_weather(lines).withColumn("_bucket", line_bucket("line_no", rows_per_bucket))
     pos = with_positions(parsed, ["line_no"], bucket="_bucket", pos_col="_pos")
     filled = gapfill.fill_gaps(pos, WEATHER, "_pos", method, bucket="_bucket")
@@ -143,35 +143,47 @@ class CleanResult:
 CLEAN_COLUMNS = [*EXTRACT_COLUMNS, "year", "month", "day", "day_of_week", "week_of_year", "day_of_year"]
 
 
-def clean_lines(lines: DataFrame, rows_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
-    """The reference cleaning order: mark missing weather (temperature 0 too), fill
-    across the whole table in delivery order (linear, then last, then first value),
-    drop exact copies (after filling), drop unparseable dates, add calendar parts
-    and presence flags."""
+def fill_and_deduplicate(lines: DataFrame, rows_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
+    """The first half of the compatibility cleaning order: mark missing weather
+    (temperature 0 too), fill across the whole table in delivery order (linear,
+    then last, then first value), then drop exact copies (after filling)."""
     filled = file_order_fill(lines, gapfill.LINEAR_BOTH, rows_per_bucket)
-    kept = cleaning.drop_exact_copies(filled, CONTENT_COLUMNS)
+    return cleaning.drop_exact_copies(filled, CONTENT_COLUMNS)
+
+
+def finish_clean(kept: DataFrame) -> DataFrame:
+    """The second half: drop unparseable dates, add calendar parts and flags."""
     dated = cleaning.parse_dates(kept)
     parts = calendar_parts(F.col(DATE_TEXT))
     out = dated.withColumns({**parts, **flag_columns()})
     return out.select(*CLEAN_COLUMNS, *flag_columns().keys())
 
 
+def clean_lines(lines: DataFrame, rows_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
+    """The compatibility cleaning job as one lazy plan."""
+    return finish_clean(fill_and_deduplicate(lines, rows_per_bucket))
+
+
 def run_clean(spark: SparkSession, lines: DataFrame, out_path: str) -> CleanResult:
-    """Run the cleaning job: profile, clean, overwrite ``out_path``, report."""
+    """Run the cleaning job: profile, clean, overwrite ``out_path``, report.
+
+    The filled, de-duplicated lines are written once (cutting the lineage of the
+    whole-file fill); the counts and the final table are derived from them.
+    """
     reports: dict[str, DataFrame | int] = {}
-    typed = typed_lines(lines)
-    reports["nulls_before"] = profile_columns(typed)
+    reports["nulls_before"] = profile_columns(typed_lines(lines))
     counts = lines.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(weather_number(F.col(TEMP)) == 0.0).alias("temperature_zeros"),
     ).first()
-    write_parquet(clean_lines(lines), out_path)
+    kept = materialize(fill_and_deduplicate(lines), "clean_kept")
+    n_kept = kept.count()
+    write_parquet(finish_clean(kept), out_path)
     table = spark.read.parquet(out_path)
-    after_copies = cleaning.drop_exact_copies(file_order_fill(lines, gapfill.LINEAR_BOTH)).count()
     n_out = table.count()
     reports["temperature_zeros_to_null"] = counts["temperature_zeros"]
-    reports["duplicates_removed"] = counts["lines"] - after_copies
-    reports["bad_dates_removed"] = after_copies - n_out
+    reports["duplicates_removed"] = counts["lines"] - n_kept
+    reports["bad_dates_removed"] = n_kept - n_out
     reports["nulls_after"] = profile_columns(table)
     reports["zero_share"] = zero_share(table)
     reports["preview"] = table.orderBy("line_no").limit(5)
@@ -182,7 +194,8 @@ def run_clean(spark: SparkSession, lines: DataFrame, out_path: str) -> CleanResu
 
 
 def clean_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reference cleaning job over all delivered lines."""
+    """The compatibility cleaning job over all delivered lines: the classic order
+    (fill over the whole file, then de-duplicate, then drop bad dates)."""
     path = new_work_dir(spark, "clean_reports")
     return run_clean(spark, extract_lines(spark, tables_dir), path).table.select(
         *CLEAN_COLUMNS, *flag_columns().keys()

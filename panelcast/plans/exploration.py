@@ -1,4 +1,4 @@
-"""Exploration jobs over the monthly panel (the reference's six summaries and more)."""
+"""Exploration jobs over the monthly panel: the six classic summaries and more."""
 
 from __future__ import annotations
 
@@ -78,7 +78,7 @@ def entity_seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explore_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The six reference summaries stacked as (report, key, value) rows.
+    """The six classic exploration summaries stacked as (report, key, value) rows.
 
     The panel is computed once and cached for the six aggregates, then released.
     """
@@ -108,3 +108,23 @@ def explore_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def null_profile_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column null profiles at three stages - lines as read, the cleaned panel,
+    and the panel with model lags - stacked with a ``stage`` column."""
+    from panelcast.operators.features import lag_columns
+    from panelcast.operators.profiles import null_profile
+    from panelcast.sources.extracts import typed_lines
+
+    p = panel(spark, tables_dir)
+    stages = {
+        "read": typed_lines(extract_lines(spark, tables_dir)),
+        "cleaned": p,
+        "lagged": p.withColumns(lag_columns()),
+    }
+    out = None
+    for stage, df in stages.items():
+        prof = null_profile(df).select(F.lit(stage).alias("stage"), "*")
+        out = prof if out is None else out.unionByName(prof)
+    return out

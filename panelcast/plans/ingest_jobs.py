@@ -10,8 +10,8 @@ from panelcast.plans.inputs import extract_lines
 from panelcast.session import new_work_dir
 from panelcast.spec import EXTRACT_COLUMNS
 
-# Delivery files applied per refresh cycle by the jobs below.
-FILES_PER_RUN = 250
+# Refresh cycles the history replay below is split into (in delivery order).
+REFRESH_CYCLES = 4
 
 
 def _valid_columns() -> list[str]:
@@ -19,11 +19,11 @@ def _valid_columns() -> list[str]:
 
 
 def ingest_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every delivered file in runs of ``FILES_PER_RUN`` files, then run once
-    more to show that a rerun adds nothing; return all loaded valid lines."""
+    """Load every delivered file, then run once more to show that a rerun adds
+    nothing; return all loaded valid lines."""
     store = ExtractStore(spark, new_work_dir(spark, "ingest"))
     lines = extract_lines(spark, tables_dir)
-    ingest_all(store, lines, max_files=FILES_PER_RUN)
+    ingest_all(store, lines)
     ingest_all(store, lines)
     return store.valid().select(*_valid_columns())
 
@@ -31,7 +31,7 @@ def ingest_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_current_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load and merge every delivered file; return the current-reports table."""
     store = ExtractStore(spark, new_work_dir(spark, "upsert"))
-    ingest_all(store, extract_lines(spark, tables_dir), max_files=FILES_PER_RUN, merge=True)
+    ingest_all(store, extract_lines(spark, tables_dir), merge=True)
     return current_report_table(store)
 
 
@@ -40,8 +40,10 @@ def incremental_panel_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     refresh cycle touches; return the final stored panel."""
     store = ExtractStore(spark, new_work_dir(spark, "panel_refresh"))
     lines = extract_lines(spark, tables_dir)
+    n_files = lines.select("src_file").distinct().count()
+    per_cycle = max(1, -(-n_files // REFRESH_CYCLES))
     while True:
-        load_id = store.load(lines, max_files=FILES_PER_RUN)
+        load_id = store.load(lines, max_files=per_cycle)
         if load_id is None:
             break
         store.merge_current(load_id)

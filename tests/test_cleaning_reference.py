@@ -1,11 +1,14 @@
-"""Cleaning jobs agree with their reference SQL on the sf0.01 tables."""
+"""Cleaning jobs agree with their reference SQL on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from panelcast.plans import cleaning
 from panelcast.plans import cleaning_sql as sql
+from tests.conftest import data_root
 from tests.oracle import assert_matches
 
 CASES = [
@@ -28,5 +31,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, sf001, name, query, key):
-    assert_matches(getattr(cleaning, name)(spark, sf001), sf001, query, key)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference(spark, scale, name, query, key):
+    tables = os.path.join(data_root(), scale)
+    assert_matches(getattr(cleaning, name)(spark, tables), tables, query, key)

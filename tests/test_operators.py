@@ -116,3 +116,16 @@ def test_tied_candidates_earliest_wins(spark):
             (1, 1, 0, (20,), 0.75, 1.0, None), (1, 1, 1, (20,), 0.5, 1.0, None)]
     r = best_candidate(spark.createDataFrame(rows, schema)).first()
     assert (r["candidate_no"], r["mean_r2"]) == (0, 0.625)
+
+
+def test_semicolon_table_round_trip(spark, tmp_path):
+    from panelcast.sources.sinks import read_semicolon_csv, write_predictions
+
+    pred = spark.createDataFrame([(1, "2020-01-01", 3, 2.5), (2, "2020-02-01", 0, 0.0)], "cd_municipio long, p string, actual long, predicted double")
+    pred = pred.withColumn("period", F.to_date("p")).drop("p")
+    path = str(tmp_path / "pred")
+    write_predictions(pred, path)
+    back = read_semicolon_csv(spark, path, "date date, actual long, predicted double, cd_municipio long")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(
+        (r["period"], r["actual"], r["predicted"], r["cd_municipio"]) for r in pred.collect()
+    )

@@ -1,11 +1,14 @@
-"""Panel-based jobs agree with their reference SQL on the sf0.01 tables."""
+"""Panel-based jobs agree with their reference SQL on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from panelcast.plans import exploration, modelling_data
 from panelcast.plans import panel_sql as sql
+from tests.conftest import data_root
 from tests.oracle import assert_matches
 
 CASES = [
@@ -35,5 +38,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name,query,key", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference(spark, sf001, module, name, query, key):
-    assert_matches(getattr(module, name)(spark, sf001), sf001, query, key)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference(spark, scale, module, name, query, key):
+    tables = os.path.join(data_root(), scale)
+    assert_matches(getattr(module, name)(spark, tables), tables, query, key)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from panelcast.plans import reporting
 from panelcast.plans import reporting_sql as sql
+from tests.conftest import data_root
 from tests.oracle import assert_matches
 
 CASES = [
@@ -32,8 +35,5 @@ CASES = [
 @pytest.mark.parametrize("name,query,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference(spark, name, query, key, scale):
-    from tests.conftest import data_root
-    import os
-
     tables = os.path.join(data_root(), scale)
     assert_matches(getattr(reporting, name)(spark, tables), tables, query, key)
