@@ -133,9 +133,3 @@ def current_versions(valid: DataFrame, key: Sequence[str] = REPORT_KEY) -> DataF
     latest = F.max(F.struct("received_at", "line_no", *payload)).alias("_cur")
     out = valid.groupBy(*key).agg(latest)
     return out.select(*key, *[F.col(f"_cur.{c}").alias(c) for c in ["received_at", "line_no", *payload]])
-
-
-def current_report_columns() -> list[str]:
-    """Column order of the current-reports table."""
-    rest = [c for c in EXTRACT_COLUMNS if c not in (ENTITY, UNIT)]
-    return [ENTITY, UNIT, "period", "line_no", "src_file", "received_at", *[c for c in rest if c not in ("line_no", "src_file", "received_at")]]

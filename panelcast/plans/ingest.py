@@ -162,7 +162,10 @@ class ExtractStore:
 
 
 def _current_columns() -> list[str]:
-    rest = [c for c in EXTRACT_COLUMNS if c not in (ENTITY, "cd_unidade")]
+    """Columns of the current-reports table: the report key, the delivery of the
+    current line, its date and values.  The typed name is not kept: it is not
+    part of the report and varies between deliveries of one municipality."""
+    rest = [c for c in EXTRACT_COLUMNS if c not in (ENTITY, "cd_unidade", "nm_municipio")]
     return [ENTITY, "cd_unidade", PERIOD, *rest]
 
 

@@ -17,7 +17,7 @@ WITH v AS ({_TYPED_VALID}),
 r AS (SELECT *, CAST(date_trunc('month', dt_notificacao) AS DATE) AS period,
              row_number() OVER (PARTITION BY cd_municipio, cd_unidade, date_trunc('month', dt_notificacao)
                                 ORDER BY received_at DESC, line_no DESC) AS rk FROM v)
-SELECT cd_municipio, cd_unidade, period, line_no, src_file, received_at, nm_municipio, dt_notificacao, qntd_casos,
+SELECT cd_municipio, cd_unidade, period, line_no, src_file, received_at, dt_notificacao, qntd_casos,
   qntd_hospitalizacao, qntd_resultado_soro, qntd_resultado_ns1, qntd_resultado_pcr, qntd_auctone, qntd_febre,
   qntd_vomito, qntd_nausea, qntd_sangramento, precipitacao_total_mensal, temp_media_mensal, vento_vlc_media_mensal
 FROM r WHERE rk = 1"""
