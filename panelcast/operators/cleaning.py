@@ -19,7 +19,7 @@ from panelcast.functions.parsing import (
     token_to_null,
     weather_number,
 )
-from panelcast.spec import CONTENT_COLUMNS, DATE_TEXT, ENTITY, EXTRACT_COLUMNS, TEMP, UNIT, WEATHER
+from panelcast.spec import CONTENT_COLUMNS, DATE_TEXT, ENTITY, TEMP, UNIT, WEATHER
 
 REPORT_KEY = [ENTITY, UNIT, "period"]
 

@@ -27,7 +27,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.cleaning import REPORT_KEY, current_versions, invalid_reason, valid_lines
+from panelcast.operators.cleaning import current_versions, invalid_reason, valid_lines
 from panelcast.operators.panel import PANEL_COLUMNS, panel_from_current
 from panelcast.spec import DATE_TEXT, ENTITY, EXTRACT_COLUMNS, PERIOD
 
@@ -196,4 +196,4 @@ def current_report_table(store: ExtractStore) -> DataFrame:
     return store.current().select(*_current_columns())
 
 
-__all__ = ["ExtractStore", "ingest_all", "current_report_table", "REPORT_KEY"]
+__all__ = ["ExtractStore", "ingest_all", "current_report_table"]
