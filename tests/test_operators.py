@@ -129,3 +129,17 @@ def test_semicolon_table_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == sorted(
         (r["period"], r["actual"], r["predicted"], r["cd_municipio"]) for r in pred.collect()
     )
+
+
+def test_forecast_band_brackets_the_mean(spark, sf0001):
+    from panelcast.plans import reporting
+
+    band = reporting.forecast_band(spark, sf0001).collect()
+    assert band
+    inside = [
+        r["actual_low"] - 1e-9 <= r["mean_actual"] <= r["actual_high"] + 1e-9
+        and r["predicted_low"] - 1e-9 <= r["mean_predicted"] <= r["predicted_high"] + 1e-9
+        for r in band
+        if r["actual_low"] is not None
+    ]
+    assert sum(inside) >= 0.99 * len(inside)
