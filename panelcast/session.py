@@ -38,11 +38,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder path under the checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "panelcast", f"{name}-{uuid.uuid4().hex[:12]}")
+    """A fresh, uniquely named folder path under the checkpoint root for one run.
+
+    The root keeps its URI scheme, so a mounted ``file:`` folder stays one even
+    where the cluster's default file system is another.
+    """
+    return os.path.join(checkpoint_root(spark), "panelcast", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+class Scratch:
+    """Intermediate tables of one job, written to the shared checkpoint folder.
+
+    ``keep(df)`` writes a table and reads it back; ``drop(df)`` deletes a table that
+    this object wrote, once nothing reads it any more.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root, self._paths = spark, new_work_dir(spark, name), {}
+
+    def keep(self, df):
+        path = os.path.join(self.root, uuid.uuid4().hex[:12])
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(table)] = (path, table)
+        return table
+
+    def drop(self, *tables) -> None:
+        for table in tables:
+            path, _ = self._paths.pop(id(table), (None, None))
+            if path:
+                jvm = self.spark.sparkContext._jvm
+                target = jvm.org.apache.hadoop.fs.Path(path)
+                conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+                target.getFileSystem(conf).delete(target, True)
 
 
 def materialize(df, name: str = "materialized"):
