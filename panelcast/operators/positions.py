@@ -6,8 +6,8 @@ key that never decreases along the requested order (a municipality code for
 municipality-then-date order, ``line_no div B`` for delivery order).  Counting
 rows per bucket gives a table with one row per bucket; a running sum over that
 small table yields each bucket's offset, which is joined back and added to a
-``row_number`` computed inside the bucket.  Only the bucket table (not the
-data) is ordered globally, and it is joined back by key, which adaptive query
+``row_number`` computed inside the bucket.  The bucket table is accumulated over a
+fixed number of key ranges, so no task sees all buckets, and it is joined back by key, which adaptive query
 execution turns into a broadcast once its measured size is under the broadcast
 threshold.
 """
@@ -19,6 +19,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.session import materialize
+
+
+#: Ranges of keys over which running totals are carried; only a table of this size is ordered in one task.
+RANGES = 64
+
+
+def running_totals(
+    df: DataFrame, order_cols: Sequence[str | Column], value: str, before: str, total: str
+) -> DataFrame:
+    """Add ``before`` (sum of ``value`` over all earlier rows in ``order_cols`` order) and ``total``.
+
+    Rows are dealt into ordered ranges; each range is summed, the few range sums are
+    accumulated, and every range then counts on from its own start.  The dealt rows are
+    written once, because range bounds are sampled anew whenever a plan runs again.
+    """
+    ranged = materialize(
+        df.repartitionByRange(RANGES, *order_cols).withColumn("_range", F.spark_partition_id()), "ranges"
+    )
+    sums = ranged.groupBy("_range").agg(F.sum(value).alias("_sum"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(
+        "_range",
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"),
+        F.sum("_sum").over(Window.partitionBy()).alias(total),
+    )
+    inside = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    joined = ranged.join(F.broadcast(sums), "_range")
+    return joined.withColumn(before, F.col("_start") + F.coalesce(F.sum(value).over(inside), F.lit(0))).drop(
+        "_range", "_start"
+    )
+
 
 def bucket_offsets(
     df: DataFrame,
@@ -28,6 +60,8 @@ def bucket_offsets(
     """One row per (partition_cols, bucket): ``_rows``, ``_offset`` (rows in earlier
     buckets of the same partition) and ``_total`` (rows in the partition)."""
     counts = df.groupBy(*partition_cols, bucket).agg(F.count(F.lit(1)).alias("_rows"))
+    if not partition_cols:
+        return running_totals(counts, [bucket], "_rows", "_offset", "_total")
     w = Window.partitionBy(*partition_cols).orderBy(bucket)
     running = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*partition_cols)
