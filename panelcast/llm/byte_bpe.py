@@ -80,7 +80,7 @@ def _memory(rank_file: bytes) -> dict[str, bytes]:
 def _learn(rank_file: bytes, known: dict[str, bytes], met: set[str]) -> None:
     if len(known) > REMEMBERED:
         known.clear()
-    new = list(met - known.keys())
+    new = [piece for piece in met if piece not in known]
     for at in range(0, len(new), 10_000):
         part = new[at : at + 10_000]
         encoded = tokenizer(rank_file).encode_batch_fast([" " + p for p in part], add_special_tokens=False)

@@ -1,13 +1,14 @@
 """Text scores by nearest-neighbour voting in a latent semantic space.
 
-A text becomes the frequencies of its hashed byte trigrams, weighted by how rare each is
-among the labelled texts, and is projected onto their strongest common directions.  The
+A text becomes the frequencies of its terms, weighted by how rare each is among the
+labelled texts: hashed byte trigrams, and words that repeat the word before.  It is projected onto their strongest common directions.  The
 labelled vectors are few by construction, so every task has them all and
 compares its texts with each of them, block by block.  The nearest vote by similarity.
 """
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TRIGRAMS = 1 << 11
+TERMS = TRIGRAMS + 1
 DIRECTIONS = 64
 #: Labelled texts kept of each label; the fit and the vectors sent to every task are bounded by it.
 SAMPLE_PER_LABEL = 2000
@@ -26,7 +28,7 @@ BLOCK = 512
 
 @dataclass(frozen=True)
 class Votes:
-    """``weights`` x ``directions`` projects trigram frequencies; ``vectors`` and ``labels`` are the voters."""
+    """``weights`` x ``directions`` projects term frequencies; ``vectors`` and ``labels`` are the voters."""
 
     weights: np.ndarray
     directions: np.ndarray
@@ -34,14 +36,16 @@ class Votes:
     labels: np.ndarray
 
 
-def trigram_shares(text: bytes | None) -> np.ndarray:
-    """Square roots of the shares of a text's hashed byte trigrams; zeros without any."""
+def term_shares(text: bytes | None) -> np.ndarray:
+    """Square roots of the shares of a text's terms; zeros for a text of less than three bytes."""
     b = np.frombuffer(text or b"", np.uint8).astype(np.uint32)
     if len(b) < 3:
-        return np.zeros(TRIGRAMS, np.float32)
+        return np.zeros(TERMS, np.float32)
     mixed = (b[:-2] * np.uint32(65536) + b[1:-1] * np.uint32(256) + b[2:]) * np.uint32(2654435761)
     counts = np.bincount(mixed >> np.uint32(32 - 11), minlength=TRIGRAMS)
-    return np.sqrt(counts / len(mixed)).astype(np.float32)
+    words = text.split()
+    repeats = sum(map(operator.eq, words, words[1:])) / max(1, len(words) - 1)
+    return np.sqrt(np.append(counts / len(mixed), repeats)).astype(np.float32)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -58,11 +62,11 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -
 
     @F.arrow_udf(T.BinaryType())
     def shares(texts: pa.Array) -> pa.Array:
-        return pa.array([trigram_shares(t).tobytes() for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+        return pa.array([term_shares(t).tobytes() for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", shares("text").alias("shares")).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["label"], r["shares"]))
-    values = np.array([np.frombuffer(r["shares"], np.float32) for r in rows], np.float32).reshape(-1, TRIGRAMS)
+    values = np.array([np.frombuffer(r["shares"], np.float32) for r in rows], np.float32).reshape(-1, TERMS)
     weights = np.log((1 + len(values)) / (1 + (values > 0).sum(axis=0))).astype(np.float32) + 1
     values = _unit(values * weights)
     _, directions = np.linalg.eigh((values.T @ values).astype(np.float64))
@@ -91,7 +95,7 @@ def score(docs: DataFrame, model: Votes) -> DataFrame:
         found = []
         for at in range(0, len(texts), BLOCK):
             block = texts.slice(at, BLOCK).cast(pa.binary()).to_pylist()
-            found.append(vote(np.array([trigram_shares(t) for t in block]), shared.value))
+            found.append(vote(np.array([term_shares(t) for t in block]), shared.value))
         return pa.array(np.clip(np.concatenate(found or [np.zeros(0)]), 0, 1), pa.float64())
 
     return docs.select("doc_id", votes("text").alias("score"))

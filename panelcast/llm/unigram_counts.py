@@ -78,8 +78,9 @@ class Counter:
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
-        for word in set(words) - known.keys():
-            known[word] = self.pieces(SPACE + word)
+        for word in set(words):
+            if word not in known:
+                known[word] = self.pieces(SPACE + word)
         return sum(map(known.__getitem__, words))
 
 
