@@ -24,7 +24,9 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 #: Pieces that a worker remembers; when full it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+#: Ids that are looked up at once when decoding.
+LOOKED_UP = 1 << 18
 
 
 def byte_characters() -> dict[int, str]:
@@ -90,8 +92,8 @@ def _learn(rank_file: bytes, known: dict[str, bytes], met: set[str]) -> None:
 def encode_texts(texts: list[str | None], rank_file: bytes) -> pa.ListArray:
     """Ids of every text; a null text counts as empty."""
     known, chunks, sizes = _memory(rank_file), [], [0]
-    for at in range(0, len(texts), 1000):
-        cut = [pieces(t or "") for t in texts[at : at + 1000]]
+    for at in range(0, len(texts), 250):
+        cut = [pieces(t or "") for t in texts[at : at + 250]]
         first = tokenizer(rank_file).encode_batch_fast([c[0] for c in cut], add_special_tokens=False)
         _learn(rank_file, known, set().union(*(c[1:] for c in cut)))
         for start, (_, *rest) in zip(first, cut):
@@ -138,7 +140,8 @@ def decode_lists(lists: pa.ListArray, rank_file: bytes) -> pa.BinaryArray:
     """The bytes of every list of ids; a null list counts as empty."""
     table, sizes = _table(rank_file)
     flat = lists.flatten().to_numpy(zero_copy_only=False)
-    joined = b"".join(map(table.__getitem__, flat.tolist()))
+    parts = (flat[at : at + LOOKED_UP].tolist() for at in range(0, len(flat), LOOKED_UP))
+    joined = b"".join(b"".join(map(table.__getitem__, part)) for part in parts)
     ends = np.concatenate([[0], np.cumsum(sizes[flat])]) if len(flat) else np.zeros(1, np.int64)
     counts = [n or 0 for n in lists.value_lengths().to_pylist()]
     cuts = ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)].tolist()
