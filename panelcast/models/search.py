@@ -77,11 +77,10 @@ def fold_bounds(n: int, k: int) -> list[tuple[int, int, int]]:
 def r2_score(pred: DataFrame, actual: str = "label", predicted: str = "prediction") -> float | None:
     """Unclipped R^2 (1 - SSE/SST; constant actual gives 1 or 0; NULL below 2 rows)."""
     g = pred.agg(*error_aggregates(F.col(actual), F.col(predicted))).first()
-    n, sse, sy, syy = g["_n"], g["_sse"], g["_sy"], g["_syy"]
+    n, sse, sst = g["_n"], g["_sse"], g["_sst"]
     if not n or n < 2:
         return None
-    sst = syy - sy * sy / n
-    if abs(sst) <= 1e-9 * max(abs(syy), 1.0):
+    if sst == 0:
         return 1.0 if sse == 0 else 0.0
     return 1.0 - sse / sst
 

@@ -12,9 +12,11 @@ def candidate_scores(trials: DataFrame) -> DataFrame:
     d = trials.distinct()
     r2 = F.col("r2")
     failed = F.count_if(r2.isNull()) > 0
+    # Added up in order of size, equal fold scores give equal means in whatever order they arrive.
+    total = F.aggregate(F.array_sort(F.collect_list(r2)), F.lit(0.0), lambda s, x: s + x)
     return d.groupBy("run_id", "candidate_no").agg(
         F.count_distinct("fold_no").cast("long").alias("n_folds"),
-        F.when(~failed, F.avg(r2)).alias("mean_r2"),
+        F.when(~failed, total / F.count(r2)).alias("mean_r2"),
         F.when(~failed, F.stddev_pop(r2)).alias("std_r2"),
         F.min_by("params", "fold_no").alias("params"),
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import explore, profiles
 from panelcast.operators.cleaning import valid_lines
 from panelcast.plans.cleaning import panel
 from panelcast.plans.inputs import extract_lines
+from panelcast.session import materialize
 
 
 def zero_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,10 +81,17 @@ def entity_seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def explore_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six classic exploration summaries stacked as (report, key, value) rows.
 
-    The panel is computed once and cached for the six aggregates, then released.
+    Box statistics have the keys ``month|statistic`` and the grid ``year|mMM``; a grid cell without
+    reports is null.  The panel is written once for the six aggregates.
     """
-    p = panel(spark, tables_dir).cache()
+    p = materialize(panel(spark, tables_dir), "explored_panel")
     s = F.col
+
+    def keyed(report: str, table: DataFrame, key: Column, ids: list[str]) -> DataFrame:
+        cells = [F.struct(F.lit(c).alias("name"), s(c).cast("double").alias("value")) for c in table.columns if c not in ids]
+        rows = table.select(key.alias("row"), F.explode(F.array(*cells)).alias("cell"))
+        return rows.select(F.lit(report).alias("report"), F.concat_ws("|", "row", "cell.name").alias("key"), s("cell.value"))
+
     parts = [
         explore.period_totals(p).select(
             F.lit("period_totals").alias("report"), F.date_format("period", "yyyy-MM").alias("key"),
@@ -96,13 +104,8 @@ def explore_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         explore.lagged_correlation(p).select(
             F.lit("lagged_correlation").alias("report"), F.concat_ws("|", "col_a", "col_b").alias("key"),
             s("corr").alias("value")),
-        explore.monthly_box_stats(p).select(
-            F.lit("monthly_box_stats").alias("report"), F.format_string("%02d", "month").alias("key"),
-            s("median").alias("value")),
-        explore.seasonality_grid(p).select(
-            F.lit("seasonality_grid").alias("report"), s("year").cast("string").alias("key"),
-            F.aggregate(F.array(*[F.coalesce(s(f"m{m:02d}"), F.lit(0)) for m in range(1, 13)]),
-                        F.lit(0).cast("long"), lambda acc, x: acc + x).cast("double").alias("value")),
+        keyed("monthly_box_stats", explore.monthly_box_stats(p), F.format_string("%02d", "month"), ["month"]),
+        keyed("seasonality_grid", explore.seasonality_grid(p), s("year").cast("string"), ["year"]),
     ]
     out = parts[0]
     for part in parts[1:]:

@@ -126,11 +126,25 @@ class ExtractStore:
             new.unpersist()
 
     # ------------------------------------------------------------------ merge
-    def merge_current(self, load_id: str) -> None:
-        """Bring ``current`` up to date with one committed load: recompute the
-        months its lines touch from all committed lines and overwrite them."""
+    def _pending(self, step: str) -> list[str]:
+        """Committed loads that ``step`` has not finished with, also those of runs that were stopped."""
+        loads = self.committed_loads().select("load_id").distinct()
+        if _exists(self.spark, self.path(step)):
+            loads = loads.join(self.spark.read.parquet(self.path(step)), "load_id", "left_anti")
+        return [r["load_id"] for r in loads.collect()]
+
+    def _finish(self, step: str, load_ids: list[str]) -> None:
+        done = self.spark.createDataFrame([(i,) for i in load_ids], "load_id string")
+        done.coalesce(1).write.mode("append").parquet(self.path(step))
+
+    def merge_current(self) -> None:
+        """Bring ``current`` up to date with every committed load not merged yet:
+        recompute the months their lines touch from all committed lines and overwrite them."""
+        pending = self._pending("merged")
+        if not pending:
+            return
         valid = self.valid()
-        touched = valid.filter(F.col("load_id") == load_id).select(PERIOD).distinct()
+        touched = valid.filter(F.col("load_id").isin(pending)).select(PERIOD).distinct()
         scope = valid.join(F.broadcast(touched), on=PERIOD, how="left_semi").drop("load_id")
         cur = current_versions(scope)
         cols = [c for c in _current_columns() if c != PERIOD] + [PERIOD]
@@ -141,13 +155,17 @@ class ExtractStore:
             .partitionBy(PERIOD)
             .parquet(self.path("current"))
         )
-
-    def refresh_panel(self, load_id: str) -> None:
-        """Recompute the panel for the municipality buckets the load touches,
-        from the current-reports table, and overwrite only those buckets."""
+        self._finish("merged", pending)
+
+    def refresh_panel(self) -> None:
+        """Recompute the panel for the municipality buckets that loads not yet in it
+        touch, from the current-reports table, and overwrite only those buckets."""
+        pending = self._pending("in_panel")
+        if not pending:
+            return
         bucket = F.pmod(F.xxhash64(F.col(ENTITY)), F.lit(self.panel_buckets)).cast("int")
         touched = (
-            self.valid().filter(F.col("load_id") == load_id).select(bucket.alias("_bucket")).distinct()
+            self.valid().filter(F.col("load_id").isin(pending)).select(bucket.alias("_bucket")).distinct()
         )
         cur = self.current().withColumn("_bucket", bucket)
         # At most ``panel_buckets`` rows: a bounded broadcast.
@@ -159,6 +177,7 @@ class ExtractStore:
             .partitionBy("_bucket")
             .parquet(self.path("panel"))
         )
+        self._finish("in_panel", pending)
 
 
 def _current_columns() -> list[str]:
@@ -178,15 +197,17 @@ def _valid_schema(spark: SparkSession):
 
 def ingest_all(store: ExtractStore, lines: DataFrame, max_files: int | None = None, merge: bool = False) -> list[str]:
     """Load every new file of ``lines`` in runs of ``max_files`` files (one run when
-    None), merging each committed load into ``current`` when ``merge``."""
+    None).  With ``merge`` every committed load, also one that a stopped run left, is merged into ``current``."""
     ids = []
+    if merge:
+        store.merge_current()
     while True:
         load_id = store.load(lines, max_files)
         if load_id is None:
             return ids
         ids.append(load_id)
         if merge:
-            store.merge_current(load_id)
+            store.merge_current()
         if max_files is None:
             return ids
 

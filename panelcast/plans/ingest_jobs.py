@@ -10,9 +10,6 @@ from panelcast.plans.inputs import extract_lines
 from panelcast.session import new_work_dir
 from panelcast.spec import EXTRACT_COLUMNS
 
-# Refresh cycles the history replay below is split into (in delivery order).
-REFRESH_CYCLES = 4
-
 
 def _valid_columns() -> list[str]:
     return list(EXTRACT_COLUMNS)
@@ -35,20 +32,16 @@ def upsert_current_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_report_table(store)
 
 
-def incremental_panel_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply deliveries in delivery order, refreshing only the panel buckets each
-    refresh cycle touches; return the final stored panel."""
-    store = ExtractStore(spark, new_work_dir(spark, "panel_refresh"))
+def incremental_panel_refresh(spark: SparkSession, tables_dir: str, store: ExtractStore | None = None) -> DataFrame:
+    """Apply the deliveries not yet in ``store`` one file at a time, in delivery order, refreshing
+    only the panel buckets that each touches; return the stored panel.
+
+    A run that was stopped anywhere goes on where it was.
+    """
+    store = store or ExtractStore(spark, new_work_dir(spark, "panel_refresh"))
     lines = extract_lines(spark, tables_dir)
-    n_files = lines.select("src_file").distinct().count()
-    per_cycle = max(1, -(-n_files // REFRESH_CYCLES))
     while True:
-        load_id = store.load(lines, max_files=per_cycle)
-        if load_id is None:
-            break
-        store.merge_current(load_id)
-        store.refresh_panel(load_id)
-    return store.panel()
-
-
-
+        store.merge_current()
+        store.refresh_panel()
+        if store.load(lines, max_files=1) is None:
+            return store.panel()

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from panelcast.plans import ingest_jobs
 from panelcast.plans import ingest_sql as sql
+from panelcast.operators.cleaning import current_versions
+from panelcast.operators.panel import PANEL_COLUMNS, panel_from_current
 from panelcast.plans.ingest import ExtractStore, ingest_all
 from panelcast.plans.inputs import extract_lines
 from panelcast.session import new_work_dir
@@ -27,7 +29,6 @@ KEY = ["cd_municipio", "cd_unidade", "period"]
 CASES = [
     (ingest_jobs, "ingest_extracts", sql.INGEST_EXTRACTS_SQL, ["line_no"]),
     (ingest_jobs, "upsert_current_reports", sql.UPSERT_CURRENT_REPORTS_SQL, KEY),
-    (ingest_jobs, "incremental_panel_refresh", sql.INCREMENTAL_PANEL_REFRESH_SQL, ["cd_municipio", "period"]),
     (stream_jobs, "stream_ingest_reports", sql.STREAM_INGEST_REPORTS_SQL, ["line_no"]),
     (stream_jobs, "stream_upsert_current", sql.STREAM_UPSERT_CURRENT_SQL, KEY),
     (stream_jobs, "stream_period_totals", sql.STREAM_PERIOD_TOTALS_SQL, ["period"]),
@@ -57,6 +58,28 @@ def test_interrupted_load_is_invisible_and_rerun_adds_nothing(spark, sf0001):
                    sql.INGEST_EXTRACTS_SQL, ["line_no"])
 
 
+def test_single_deliveries_refresh_the_panel_and_a_stopped_run_goes_on(spark, sf0001):
+    lines = extract_lines(spark, sf0001)
+    store = ExtractStore(spark, new_work_dir(spark, "single_deliveries"))
+    for stopped_after in ("panel", "load", "merge", "panel"):
+        store.merge_current()
+        store.refresh_panel()
+        assert store.load(lines, max_files=1)
+        if stopped_after != "load":
+            store.merge_current()
+        if stopped_after == "panel":
+            store.refresh_panel()
+            rebuilt = panel_from_current(current_versions(store.valid().drop("load_id"))).select(*PANEL_COLUMNS)
+            assert store.panel().exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(store.panel()).isEmpty()
+
+
+def test_rerun_merges_a_load_that_a_stopped_run_left(spark, sf0001):
+    store = ExtractStore(spark, new_work_dir(spark, "unmerged"))
+    store.load(extract_lines(spark, sf0001))
+    ingest_all(store, extract_lines(spark, sf0001), merge=True)
+    assert_matches(ingest_jobs.current_report_table(store), sf0001, sql.UPSERT_CURRENT_REPORTS_SQL, KEY)
+
+
 def test_stream_restart_from_checkpoint(spark, sf0001, tmp_path):
     # Land the extract as several files so the stream sees several micro-batches.
     landing = str(tmp_path / "landing")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import calendar_parts, cyclical_month
 from panelcast.functions.flags import positive_flag
-from panelcast.functions.metrics import clipped
+from panelcast.functions.metrics import clipped, error_aggregates, metrics_from_sums
 from panelcast.functions.parsing import notification_date, weather_number
 from panelcast.models.search import fold_bounds, sample_candidates
 from panelcast.operators import gapfill
@@ -143,3 +143,17 @@ def test_forecast_band_brackets_the_mean(spark, sf0001):
         if r["actual_low"] is not None
     ]
     assert sum(inside) >= 0.99 * len(inside)
+
+
+def test_r2_of_actuals_that_vary_little_around_a_high_level(spark):
+    rows = spark.createDataFrame([(40000.0, 40000.5), (40001.0, 40001.0), (40002.0, 40002.0)], "y double, p double")
+    sums = rows.agg(*error_aggregates(F.col("y"), F.col("p")))
+    assert abs(sums.select(metrics_from_sums()["r2"]).first()[0] - 0.875) < 1e-9
+
+
+def test_equal_fold_scores_tie_in_any_order(spark):
+    scores = {0: (0.3, 0.2, 0.1), 1: (0.1, 0.2, 0.3)}
+    rows = [(1, c, f, r2, None) for c, folds in scores.items() for f, r2 in enumerate(folds)]
+    trials = spark.createDataFrame(rows, "run_id long, candidate_no int, fold_no int, r2 double, params string")
+    for parts in (1, 3, 7):
+        assert best_candidate(trials.repartition(parts)).first()["candidate_no"] == 0

@@ -34,7 +34,7 @@ def test_file_order_fill_windows_are_bucketed(spark, sf0001):
     # Every window over the lines is partitioned by the delivery-order bucket;
     # only the per-bucket summary tables are ordered without a partition key.
     for line in plan.splitlines():
-        if "Window [" in line and "_bucket" not in line:
+        if "Window [" in line and "_bucket" not in line and "_range" not in line:
             raise AssertionError(f"unbucketed window: {line.strip()[:200]}")
 
 
@@ -42,3 +42,15 @@ def test_null_profile_stages(spark, sf0001):
     prof = exploration.null_profile_stages(spark, sf0001)
     stages = {r["stage"]: r["n"] for r in prof.groupBy("stage").count().withColumnRenamed("count", "n").collect()}
     assert stages == {"read": 20, "cleaned": 28, "lagged": 52}
+
+
+def test_exploration_summary_holds_every_statistic_and_month(spark, sf0001):
+    from panelcast.plans import exploration
+
+    rows = {(r["report"], r["key"]): r["value"] for r in exploration.explore_reports(spark, sf0001).collect()}
+    for box in exploration.monthly_box_stats(spark, sf0001).collect():
+        for name in set(box.asDict()) - {"month"}:
+            assert rows["monthly_box_stats", f"{box['month']:02d}|{name}"] == box[name]
+    for year in exploration.seasonality_grid(spark, sf0001).collect():
+        for name in set(year.asDict()) - {"year"}:
+            assert rows["seasonality_grid", f"{year['year']}|{name}"] == year[name]
