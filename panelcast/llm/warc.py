@@ -2,11 +2,12 @@
 
 Headers (id, digest, size) are grouped by payload digest; the row with the largest id
 becomes the response, the others become revisit records that refer to it.  The archives are
-written by Spark's text writer, one record a row, and read back by their lengths.
+written by Spark's text writer as gzip files, one record a row, and read back by their lengths.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -63,7 +64,7 @@ def write_archives(pages: DataFrame, folder: str, fetched: str = FETCHED) -> Non
     resolved = rows.join(headers.filter("copies > 1").drop("copies"), ["digest", "bytes"], "left")
     resolved = resolved.withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original")))
     archives = resolved.select(_record(fetched).alias("value")).repartition(total // ARCHIVE_BYTES + 1)
-    archives.write.option("lineSep", CRLF * 2).text(folder)
+    archives.write.option("lineSep", CRLF * 2).option("compression", "gzip").text(folder)
 
 
 def parse(archive: bytes) -> Iterator[tuple[dict[str, str], int, int]]:
@@ -81,7 +82,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     page = lambda name: int(found[1]) if name and (found := re.search(rf"{RECORD_ID}(-?\d+)", name)) else None
     for batch in batches:
         for content in batch["content"]:
-            archive, rows = content.as_py(), []
+            archive, rows = gzip.decompress(content.as_py()), []
             view = memoryview(archive)
             for fields, start, end in parse(archive):
                 kind = fields["WARC-Type"]
