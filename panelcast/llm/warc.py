@@ -59,10 +59,13 @@ def write_archives(pages: DataFrame, folder: str, fetched: str = FETCHED) -> Non
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("bytes"))
-    headers = rows.filter(F.col("bytes") >= MIN_PAYLOAD).groupBy("digest", "bytes").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("copies"))
+    headers = rows.filter(F.col("bytes") >= MIN_PAYLOAD).select("page_id", "digest", "bytes")
+    originals = headers.groupBy("digest", "bytes").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies"))
+    revisits = headers.join(originals.filter("copies > 1"), ["digest", "bytes"]).filter(~F.col("page_id").eqNullSafe(F.col("refers_to")))
+    revisits = revisits.select(F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "refers_to").distinct()
     total = rows.agg(F.sum("bytes")).first()[0] or 0
-    resolved = rows.join(headers.filter("copies > 1").drop("copies"), ["digest", "bytes"], "left")
-    resolved = resolved.withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original")))
+    # Payloads meet only the list of revisits, which Spark broadcasts where it is small.
+    resolved = rows.join(revisits, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest")), "left")
     archives = resolved.select(_record(fetched).alias("value")).repartition(total // ARCHIVE_BYTES + 1)
     archives.write.option("lineSep", CRLF * 2).option("compression", "gzip").text(folder)
 
