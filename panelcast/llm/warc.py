@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.session import Scratch
+
 CRLF = "\r\n"
 MIN_PAYLOAD = 1000
 ARCHIVE_BYTES = 32 << 20
@@ -63,6 +65,7 @@ def write_archives(pages: DataFrame, folder: str, fetched: str = FETCHED) -> Non
     originals = headers.groupBy("digest", "bytes").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies"))
     revisits = headers.join(originals.filter("copies > 1"), ["digest", "bytes"]).filter(~F.col("page_id").eqNullSafe(F.col("refers_to")))
     revisits = revisits.select(F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "refers_to").distinct()
+    revisits = Scratch(pages.sparkSession, "revisits").keep(revisits)  # written first, so that its size is known
     total = rows.agg(F.sum("bytes")).first()[0] or 0
     # Payloads meet only the list of revisits, which Spark broadcasts where it is small.
     resolved = rows.join(revisits, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest")), "left")
