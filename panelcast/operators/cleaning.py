@@ -81,11 +81,6 @@ def drop_exact_copies(lines: DataFrame, content: Sequence[str] = CONTENT_COLUMNS
     return lines.join(kept, on="line_no", how="left_semi")
 
 
-def with_parsed_date(lines: DataFrame, out: str = "_date") -> DataFrame:
-    """Add the parsed notification date (NULL when missing or invalid)."""
-    return lines.withColumn(out, notification_date(F.col(DATE_TEXT)))
-
-
 def parse_dates(lines: DataFrame) -> DataFrame:
     """Lines whose notification date parses, with ``dt_notificacao`` as a date."""
     d = notification_date(F.col(DATE_TEXT))

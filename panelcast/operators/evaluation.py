@@ -173,6 +173,26 @@ def comparison_series(forecasts: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def forecast_peaks(forecasts: DataFrame) -> DataFrame:
+    """Per run and year: the month with most cases, the month predicted to have most, and how much of the peak was foreseen.
+
+    Ties go to the earlier month; ``size_ratio`` is NULL where the peak month had no cases.
+    """
+    date = F.col("dt_notificacao")
+    monthly = scored_rows(forecasts).groupBy("run_id", F.year(date).alias("year"), F.month(date).alias("month")).agg(
+        F.sum("actual").alias("actual"), F.sum("predicted").alias("predicted")
+    )
+    by = [F.struct(F.col(c), -F.col("month")) for c in ("actual", "predicted")]
+    peaks = monthly.groupBy("run_id", "year").agg(
+        F.count(F.lit(1)).cast("int").alias("n_months"),
+        F.max_by("month", by[0]).alias("peak_month"),
+        F.max_by("month", by[1]).alias("predicted_peak_month"),
+        F.max("actual").alias("peak_actual"),
+        F.max_by("predicted", by[0]).alias("peak_predicted"),
+    )
+    return peaks.withColumn("size_ratio", F.try_divide("peak_predicted", "peak_actual"))
+
+
 def forecast_band(
     forecasts: DataFrame, n_boot: int = 1000, level: float = 0.95, seed: int = 42
 ) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.flags import presence_flags
-from panelcast.functions.parsing import temperature_number
-from panelcast.operators.cleaning import current_versions, valid_lines
+from panelcast.operators.cleaning import REPORT_KEY, current_versions, valid_lines
 from panelcast.operators.gapfill import LINEAR_BOTH, fill_gaps
 from panelcast.spec import COUNTS, ENTITY, FLAG_SOURCES, PERIOD, TEMP, WEATHER
 
@@ -45,17 +44,18 @@ def finish_panel(panel: DataFrame) -> DataFrame:
     return out.select(*PANEL_COLUMNS)
 
 
+def monthly_reports(lines: DataFrame) -> DataFrame:
+    """One row per municipality and month from raw extract lines, weather gaps left open."""
+    needed = valid_lines(lines).select(*REPORT_KEY, "received_at", "line_no", *COUNTS, *WEATHER)
+    return aggregate_units(current_versions(needed))
+
+
 def monthly_panel(lines: DataFrame) -> DataFrame:
     """The default cleaned panel from raw extract lines (text weather)."""
-    current = current_versions(valid_lines(lines))
-    return finish_panel(fill_entity_weather(aggregate_units(current)))
+    return finish_panel(fill_entity_weather(monthly_reports(lines)))
 
 
 def panel_from_current(current: DataFrame) -> DataFrame:
     """The panel from an already merged current-reports table."""
     return finish_panel(fill_entity_weather(aggregate_units(current)))
 
-
-def recode_temperature(df: DataFrame) -> DataFrame:
-    """Temperature 0 to NULL on an already parsed table."""
-    return df.withColumn(TEMP, temperature_number(F.col(TEMP).cast("string")))

@@ -69,3 +69,37 @@ def trial_log_audit(trials: DataFrame, runs: DataFrame) -> DataFrame:
         "n_incomplete",
         (~F.coalesce(F.col("_finished"), F.lit(False))).alias("crashed"),
     )
+
+
+#: Settings of a planned search, in grid order, with their types.
+SEARCH_SETTINGS = {
+    "n_estimators": "int",
+    "max_depth": "int",
+    "min_samples_leaf": "int",
+    "max_features": "string",
+    "learning_rate": "double",
+    "subsample": "double",
+}
+
+
+def draw_candidates(searches: DataFrame) -> DataFrame:
+    """The ``n_iter`` candidates of every search: grid points in the order of the MD5 of ``seed:grid_no``.
+
+    Grid points are numbered with the last setting changing fastest.  A missing list leaves NULL as
+    the only choice.  Raising ``n_iter`` only appends candidates.
+    """
+    choices = {
+        name: F.when(F.size(name) > 0, F.array_distinct(name)).otherwise(F.array(F.lit(None).cast(kind)))
+        for name, kind in SEARCH_SETTINGS.items()
+    }
+    grids = searches.select("search_id", "n_iter", "seed", *[c.alias(name) for name, c in choices.items()])
+    params, stride = [], F.lit(1).cast("long")
+    for name in reversed(SEARCH_SETTINGS):
+        place = (F.floor(F.col("grid_no") / stride) % F.size(name)).cast("int")
+        params.insert(0, F.get(name, place).alias(name))
+        stride = stride * F.size(name)
+    points = grids.withColumn("grid_no", F.explode(F.sequence(F.lit(0).cast("long"), stride - 1)))
+    drawn = F.md5(F.concat_ws(":", F.col("seed").cast("string"), F.col("grid_no").cast("string")).cast("binary"))
+    number = F.row_number().over(Window.partitionBy("search_id").orderBy(drawn, "grid_no")) - 1
+    numbered = points.withColumn("candidate_no", number.cast("int")).filter(F.col("candidate_no") < F.col("n_iter"))
+    return numbered.select("search_id", "candidate_no", "grid_no", F.struct(*params).alias("params"))

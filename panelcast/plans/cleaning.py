@@ -20,7 +20,7 @@ from panelcast.operators.profiles import zero_share
 from panelcast.plans.inputs import extract_lines
 from panelcast.session import materialize, new_work_dir
 from panelcast.sources.extracts import read_extract_files, typed_lines
-from panelcast.sources.sinks import write_parquet
+from panelcast.sources.sinks import read_semicolon_csv, write_parquet, write_semicolon_csv
 from panelcast.spec import CONTENT_COLUMNS, DATE_TEXT, ENTITY, EXTRACT_COLUMNS, TEMP, WEATHER
 
 log = logging.getLogger(__name__)
@@ -202,6 +202,14 @@ def clean_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def shared_table_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned table as later stages read it: written as shared ``;``-separated text and read back."""
+    cleaned = clean_reports(spark, tables_dir)
+    path = new_work_dir(spark, "shared_table")
+    write_semicolon_csv(cleaned, path)
+    return read_semicolon_csv(spark, path, cleaned.schema)
+
+
 def write_panel(panel: DataFrame, path: str) -> None:
     """Overwrite the panel table, partitioned by year."""
     write_parquet(panel, path, partition_by=["year"])

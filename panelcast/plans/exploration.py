@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import explore, profiles
+from panelcast.operators import explore, outbreaks, profiles
 from panelcast.operators.cleaning import valid_lines
 from panelcast.plans.cleaning import panel
 from panelcast.plans.inputs import extract_lines
@@ -53,6 +53,11 @@ def seasonality_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.seasonality_grid(panel(spark, tables_dir))
 
 
+def outbreak_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of months far above the same season of earlier years, per municipality."""
+    return outbreaks.outbreak_episodes(panel(spark, tables_dir))
+
+
 def panel_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Municipalities with missing months inside their series."""
     return explore.panel_gaps(panel(spark, tables_dir))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import clipped, error_aggregates, metrics_from_sums
 from panelcast.operators import features, splits
+from panelcast.operators.panel import monthly_reports
 from panelcast.plans.cleaning import panel
+from panelcast.plans.inputs import extract_lines
 from panelcast.spec import ENTITY, PERIOD, TARGET
 
 
@@ -72,6 +74,11 @@ def boosting_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.boosting_features(panel(spark, tables_dir))
 
 
+def ahead_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature table of past values only, split by time, with a row for next month."""
+    return features.ahead_features(monthly_reports(extract_lines(spark, tables_dir)))
+
+
 NAIVE_MODELS = ["last_month", "last_year", "mean3", "drift"]
 
 

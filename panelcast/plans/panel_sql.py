@@ -256,3 +256,22 @@ SELECT model, CAST(n AS BIGINT) AS n, mse, mae,
        CASE WHEN n < 2 THEN NULL WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END ELSE 1 - sse / sst END AS r2
 FROM s
 """)
+
+OUTBREAK_EPISODES_SQL = _with("""
+past AS (
+  SELECT a.cd_municipio, a.period, a.qntd_casos AS cases, count(b.qntd_casos) AS years,
+         quantile_cont(b.qntd_casos, 0.25) AS q1, quantile_cont(b.qntd_casos, 0.75) AS q3
+  FROM panel a LEFT JOIN panel b
+    ON b.cd_municipio = a.cd_municipio AND month(b.period) = month(a.period) AND b.period < a.period
+  GROUP BY ALL
+),
+high AS (
+  SELECT cd_municipio, period, cases, cases - (q3 + 1.5 * (q3 - q1)) AS excess,
+         period - to_months(CAST(row_number() OVER (PARTITION BY cd_municipio ORDER BY period) AS INTEGER)) AS run
+  FROM past WHERE years >= 5 AND cases > q3 + 1.5 * (q3 - q1)
+)
+SELECT cd_municipio, min(period) AS start_period, max(period) AS end_period, CAST(count(*) AS INTEGER) AS n_months,
+       CAST(sum(cases) AS BIGINT) AS total_cases, max(cases) AS peak_cases,
+       (list(period ORDER BY cases DESC, period))[1] AS peak_period, sum(excess) AS excess_cases
+FROM high GROUP BY cd_municipio, run
+""")

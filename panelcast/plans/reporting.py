@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import evaluation, reconcile, trials
+from panelcast.operators import evaluation, nowcast, reconcile, trials
 from panelcast.operators.cleaning import valid_lines
 from panelcast.plans.inputs import extract_lines, manifest, table
 from panelcast.session import new_work_dir
@@ -31,6 +33,13 @@ def reporting_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.reporting_delay_profile(valid_lines(extract_lines(spark, tables_dir), parse_weather=False))
 
 
+def nowcast_cases(
+    spark: SparkSession, tables_dir: str, as_of: datetime.date = datetime.date(2024, 12, 31)
+) -> DataFrame:
+    """Expected final national totals of months that were still incomplete at the end of ``as_of``'s month."""
+    return nowcast.nowcast(valid_lines(extract_lines(spark, tables_dir), parse_weather=False), as_of)
+
+
 def _forecasts(spark, tables_dir):
     return table(spark, tables_dir, "forecasts")
 
@@ -67,6 +76,11 @@ def forecast_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.forecast_by_period(_forecasts(spark, tables_dir))
 
 
+def forecast_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timing and size of every year's peak, as it was and as each run foresaw it."""
+    return evaluation.forecast_peaks(_forecasts(spark, tables_dir))
+
+
 def forecast_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """95% bootstrap band of the per-date means (1,000 resamples)."""
     return evaluation.forecast_band(_forecasts(spark, tables_dir))
@@ -110,3 +124,8 @@ def candidate_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trial_log_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-run audit of the tuning log."""
     return trials.trial_log_audit(table(spark, tables_dir, "tuning_trials"), _runs(spark, tables_dir))
+
+
+def sample_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The candidates that each planned hyper-parameter search will fit."""
+    return trials.draw_candidates(table(spark, tables_dir, "search_spaces"))

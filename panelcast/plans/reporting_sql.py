@@ -196,3 +196,55 @@ SELECT r.run_id, CAST(r.n_rows AS BIGINT) AS n_rows, CAST(raw.n_raw - r.n_rows A
   coalesce(mr.finished_at IS NULL, true) AS crashed
 FROM r JOIN raw USING (run_id) JOIN cm USING (run_id) LEFT JOIN model_runs mr USING (run_id)
 """
+
+FORECAST_PEAKS_SQL = """
+WITH monthly AS (
+  SELECT run_id, CAST(year(dt_notificacao) AS INTEGER) AS year, CAST(month(dt_notificacao) AS INTEGER) AS month,
+         CAST(sum(actual) AS BIGINT) AS actual, sum(greatest(predicted, 0.0)) AS predicted
+  FROM (SELECT DISTINCT * FROM forecasts) WHERE predicted IS NOT NULL AND NOT isnan(predicted) GROUP BY 1, 2, 3
+),
+top AS (
+  SELECT run_id, year, CAST(count(*) AS INTEGER) AS n_months,
+         (list(month ORDER BY actual DESC, month))[1] AS peak_month,
+         (list(month ORDER BY predicted DESC, month))[1] AS predicted_peak_month
+  FROM monthly GROUP BY 1, 2
+)
+SELECT t.*, m.actual AS peak_actual, m.predicted AS peak_predicted,
+       CASE WHEN m.actual <> 0 THEN m.predicted / m.actual END AS size_ratio
+FROM top t JOIN monthly m ON m.run_id = t.run_id AND m.year = t.year AND m.month = t.peak_month
+"""
+
+# As of 2024-12; every key's current line is looked up anew for each delay.
+NOWCAST_CASES_SQL = f"""
+WITH {_VALID},
+lines AS (
+  SELECT *, year(period) * 12 + month(period) AS p, year(received_at) * 12 + month(received_at) AS r,
+         coalesce(qntd_casos, 0) AS cases, 2024 * 12 + 12 AS last FROM valid
+),
+known AS (
+  SELECT p, late AS d, last, sum(cases) AS cases FROM (
+    SELECT p, late, last, arg_max(cases, (received_at, line_no)) AS cases
+    FROM lines JOIN range(25) AS delays(late) ON r <= p + late GROUP BY p, late, last, cd_municipio, cd_unidade)
+  GROUP BY p, late, last
+),
+growth AS (
+  SELECT d, CASE WHEN coalesce(low, 0) = 0 THEN 1.0 ELSE coalesce(high, 0) / low END AS g FROM (
+    SELECT d, (SELECT sum(cases) FROM known k WHERE k.d = s.d AND p + s.d + 1 <= last) AS low,
+              (SELECT sum(cases) FROM known k WHERE k.d = s.d + 1 AND p + s.d + 1 <= last) AS high
+    FROM range(24) AS s(d))
+),
+reported AS (
+  SELECT period, last - p AS age, CAST(sum(cases) AS BIGINT) AS reported FROM (
+    SELECT period, p, last, arg_max(cases, (received_at, line_no)) AS cases
+    FROM lines WHERE r <= last AND p <= last GROUP BY period, p, last, cd_municipio, cd_unidade)
+  GROUP BY 1, 2
+),
+final AS (
+  SELECT period, CAST(sum(cases) AS BIGINT) AS final_cases FROM (
+    SELECT period, arg_max(cases, (received_at, line_no)) AS cases FROM lines GROUP BY period, cd_municipio, cd_unidade)
+  GROUP BY 1
+)
+SELECT period, CAST(age AS INTEGER) AS age, reported,
+       reported * coalesce((SELECT product(g) FROM growth WHERE d >= age), 1.0) AS estimate, final_cases
+FROM reported JOIN final USING (period)
+"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 ENTITY = "cd_municipio"
 UNIT = "cd_unidade"
 DATE_TEXT = "dt_notificacao"
@@ -66,15 +64,3 @@ CALENDAR_COLUMNS = ["year", "month", "day", "day_of_week", "week_of_year", "day_
 MODEL_LAGS = (1, 2, 3, 4, 6, 12)
 EXPLORE_LAGS = (3, 4)
 TRAILING_WINDOWS = (3, 6)
-
-
-@dataclass(frozen=True)
-class PanelSpec:
-    """Names of the entity, time and target columns of a panel."""
-
-    entity: str = ENTITY
-    time: str = PERIOD
-    target: str = TARGET
-
-
-DEFAULT_PANEL = PanelSpec()

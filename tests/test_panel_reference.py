@@ -19,6 +19,7 @@ CASES = [
     (exploration, "lagged_correlation", sql.LAGGED_CORRELATION_SQL, ["col_a", "col_b"]),
     (exploration, "monthly_box_stats", sql.MONTHLY_BOX_STATS_SQL, ["month"]),
     (exploration, "seasonality_grid", sql.SEASONALITY_GRID_SQL, ["year"]),
+    (exploration, "outbreak_episodes", sql.OUTBREAK_EPISODES_SQL, ["cd_municipio", "start_period"]),
     (exploration, "panel_gaps", sql.PANEL_GAPS_SQL, ["cd_municipio"]),
     (exploration, "top_entities_by_cases", sql.TOP_ENTITIES_BY_CASES_SQL, ["rank"]),
     (exploration, "entity_seasonal_profile", sql.ENTITY_SEASONAL_PROFILE_SQL, ["cd_municipio", "month"]),

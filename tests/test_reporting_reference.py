@@ -26,6 +26,8 @@ CASES = [
     ("forecast_coverage", sql.FORECAST_COVERAGE_SQL, ["run_id"]),
     ("best_model_per_study", sql.BEST_MODEL_PER_STUDY_SQL, ["study_id"]),
     ("model_label_summary", sql.MODEL_LABEL_SUMMARY_SQL, ["model"]),
+    ("forecast_peaks", sql.FORECAST_PEAKS_SQL, ["run_id", "year"]),
+    ("nowcast_cases", sql.NOWCAST_CASES_SQL, ["period"]),
     ("best_candidate", sql.BEST_CANDIDATE_SQL, ["run_id"]),
     ("candidate_ranking", sql.CANDIDATE_RANKING_SQL, ["run_id", "candidate_no"]),
     ("trial_log_audit", sql.TRIAL_LOG_AUDIT_SQL, ["run_id"]),
