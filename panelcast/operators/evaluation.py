@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import clipped, error_aggregates, is_scored, metrics_from_sums, normalised_label
+from panelcast.operators.bootstrap import bootstrap_bands
 
 FORECAST_KEY = ["run_id", "cd_municipio", "dt_notificacao"]
 CLASSES = ["forest_baseline", "forest_tuned", "boosting_baseline", "boosting_tuned"]
@@ -196,37 +197,9 @@ def forecast_peaks(forecasts: DataFrame) -> DataFrame:
 def forecast_band(
     forecasts: DataFrame, n_boot: int = 1000, level: float = 0.95, seed: int = 42
 ) -> DataFrame:
-    """Percentile bootstrap band of the per-date mean actual and predicted values.
-
-    Each resample re-weights the rows of a (run, date) group with Poisson(1)
-    counts drawn from a seeded hash of (row, resample): the Poisson bootstrap, the
-    distributed stand-in for resampling n rows with replacement.  Rows grow by
-    ``n_boot`` but no group is ever collected in one place, and no join is needed.
-    """
-    s = scored_rows(forecasts)
-    s = s.withColumn("_row", F.xxhash64("run_id", "cd_municipio", "dt_notificacao"))
-    b = s.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("_b"))
-    u = (F.abs(F.xxhash64(F.lit(seed), "_row", "_b")) % F.lit(1 << 30)) / F.lit(float(1 << 30))
-    # Poisson(1) by inverse CDF: cumulative probabilities of 0..7 events.
-    cdf = [0.36787944, 0.73575888, 0.91969860, 0.98101184, 0.99634015, 0.99940582, 0.99991676, 0.99998975]
-    w = F.lit(8)
-    for k in reversed(range(len(cdf))):
-        w = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(w)
-    b = b.withColumn("_w", w.cast("double"))
-    means = b.groupBy("run_id", "dt_notificacao", "_b").agg(
-        # A resample that drew no row of a small group has no mean (NULL).
-        F.try_divide(F.sum(F.col("_w") * F.col("actual")), F.sum("_w")).alias("_ma"),
-        F.try_divide(F.sum(F.col("_w") * F.col("predicted")), F.sum("_w")).alias("_mp"),
-    )
-    lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    band = means.groupBy("run_id", "dt_notificacao").agg(
-        F.percentile(F.col("_ma"), F.array(F.lit(lo), F.lit(hi))).alias("_a"),
-        F.percentile(F.col("_mp"), F.array(F.lit(lo), F.lit(hi))).alias("_p"),
-    )
-    point = forecast_by_period(forecasts)
-    return point.join(band, on=["run_id", "dt_notificacao"]).select(
-        "run_id", "dt_notificacao", "n", "mean_actual",
-        F.col("_a")[0].alias("actual_low"), F.col("_a")[1].alias("actual_high"),
-        "mean_predicted",
-        F.col("_p")[0].alias("predicted_low"), F.col("_p")[1].alias("predicted_high"),
+    """Percentile bootstrap band of the per-date mean actual and predicted values of each run."""
+    keys = ["run_id", "dt_notificacao"]
+    band = bootstrap_bands(scored_rows(forecasts), keys, FORECAST_KEY, ["actual", "predicted"], n_boot, level, seed)
+    return forecast_by_period(forecasts).join(band, keys).select(
+        *keys, "n", "mean_actual", "actual_low", "actual_high", "mean_predicted", "predicted_low", "predicted_high"
     )

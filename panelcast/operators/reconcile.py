@@ -31,12 +31,9 @@ def validate_deliveries(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return both.select("src_file", "cd_regional", "declared_rows", n.alias("actual_rows"), status.alias("status"))
 
 
-def assert_deliveries_ok(report: DataFrame) -> None:
-    """Raise when any file's status is not 'ok' (the alerting hook of the reconciliation)."""
-    bad = report.filter(F.col("status") != OK).groupBy("status").count().collect()
-    if bad:
-        summary = ", ".join(f"{r['status']}={r['count']}" for r in bad)
-        raise ValueError(f"delivery reconciliation failed: {summary}")
+def delivery_problems(report: DataFrame) -> dict[str, int]:
+    """Number of files by status, other than 'ok'."""
+    return {r["status"]: r["count"] for r in report.filter(F.col("status") != OK).groupBy("status").count().collect()}
 
 
 def duplicate_keys(valid: DataFrame) -> DataFrame:

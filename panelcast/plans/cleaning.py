@@ -35,24 +35,31 @@ def read_raw_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weather texts with exact missing-value tokens turned into NULL."""
+    """Weather texts with exact missing-value tokens turned into NULL; logs how many."""
     lines = extract_lines(spark, tables_dir)
+    log.info("missing-value tokens replaced: %s", cleaning.token_counts(lines).first().asDict())
     return cleaning.null_tokens(lines)
 
 
 def zero_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed temperature with exact zeros as NULL, flagging converted lines."""
-    return cleaning.zero_temperature(extract_lines(spark, tables_dir))
+    """Parsed temperature with exact zeros as NULL, flagging converted lines; logs how many."""
+    lines = extract_lines(spark, tables_dir)
+    log.info("zero temperatures converted: %d", cleaning.count_zero_temperatures(lines))
+    return cleaning.zero_temperature(lines)
 
 
 def drop_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First delivered line of each group of exact copies and the group size."""
-    return cleaning.exact_copies(extract_lines(spark, tables_dir))
+    """First delivered line of each group of exact copies and the group size; logs how many copies went."""
+    kept = materialize(cleaning.exact_copies(extract_lines(spark, tables_dir)), "distinct_lines")
+    log.info("exact copies removed: %d", kept.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))).first()[0])
+    return kept
 
 
 def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines whose notification date parses, with the parsed date."""
-    return cleaning.parse_dates(extract_lines(spark, tables_dir)).select("line_no", DATE_TEXT)
+    """Lines whose notification date parses, with the parsed date; logs how many lines have none."""
+    lines = extract_lines(spark, tables_dir)
+    log.info("lines without a valid date: %d", lines.filter(notification_date(F.col(DATE_TEXT)).isNull()).count())
+    return cleaning.parse_dates(lines).select("line_no", DATE_TEXT)
 
 
 def file_order_fill(lines: DataFrame, method: str, rows_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
@@ -167,6 +174,8 @@ def clean_lines(lines: DataFrame, rows_per_bucket: int = LINES_PER_BUCKET) -> Da
 def run_clean(spark: SparkSession, lines: DataFrame, out_path: str) -> CleanResult:
     """Run the cleaning job: profile, clean, overwrite ``out_path``, report.
 
+    Counts are logged; the other reports are tables beside ``out_path``.
+
     The filled, de-duplicated lines are written once (cutting the lineage of the
     whole-file fill); the counts and the final table are derived from them.
     """
@@ -190,6 +199,9 @@ def run_clean(spark: SparkSession, lines: DataFrame, out_path: str) -> CleanResu
     for k, v in reports.items():
         if isinstance(v, int):
             log.info("clean_reports %s: %d", k, v)
+        else:
+            write_parquet(v, f"{out_path}-{k}")
+            reports[k] = spark.read.parquet(f"{out_path}-{k}")
     return CleanResult(table, reports)
 
 

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import evaluation, nowcast, reconcile, trials
 from panelcast.operators.cleaning import valid_lines
 from panelcast.plans.inputs import extract_lines, manifest, table
-from panelcast.session import new_work_dir
+from panelcast.session import materialize, new_work_dir
 from panelcast.sources.sinks import write_metrics
 
+log = logging.getLogger(__name__)
+
 
 def validate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manifest vs received lines per file, with a status."""
-    return reconcile.validate_deliveries(extract_lines(spark, tables_dir), manifest(spark, tables_dir))
+    """Manifest vs received lines per file, with a status; files that do not agree raise a warning."""
+    report = reconcile.validate_deliveries(extract_lines(spark, tables_dir), manifest(spark, tables_dir))
+    report = materialize(report, "reconciliation")
+    if problems := reconcile.delivery_problems(report):
+        log.warning("deliveries that differ from the manifest: %s", problems)
+    return report
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ update earlier months and a replay produces the same partitions.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +70,16 @@ def _merge_current(spark: SparkSession, root: str, batch_valid: DataFrame) -> Da
     return touched
 
 
+@contextmanager
+def _held(batch: DataFrame) -> Iterator[None]:
+    """Read and compute the batch once for all that a sink writes."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -77,7 +89,8 @@ def run_to_end(query: StreamingQuery) -> None:
 def start_ingest(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Validate and append streamed lines (valid lines by month, invalid ones to quarantine)."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _store_lines(batch, batch_id, root)
+        with _held(batch):
+            _store_lines(batch, batch_id, root)
 
     w = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -91,16 +104,16 @@ def start_upsert(lines: DataFrame, root: str, checkpoint: str, totals: bool = Fa
     spark = lines.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        valid = _store_lines(batch, batch_id, root)
-        touched = _merge_current(spark, root, valid)
-        if totals:
-            cur = spark.read.parquet(os.path.join(root, "current"))
-            t = cur.join(F.broadcast(touched), on=PERIOD, how="left_semi").groupBy(PERIOD).agg(
-                F.coalesce(F.sum(TARGET), F.lit(0)).cast("long").alias("cases")
-            )
-            t.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(
-                os.path.join(root, "totals")
-            )
+        with _held(batch):
+            touched = _merge_current(spark, root, _store_lines(batch, batch_id, root))
+            if totals:
+                cur = spark.read.parquet(os.path.join(root, "current"))
+                t = cur.join(F.broadcast(touched), on=PERIOD, how="left_semi").groupBy(PERIOD).agg(
+                    F.coalesce(F.sum(TARGET), F.lit(0)).cast("long").alias("cases")
+                )
+                t.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(
+                    os.path.join(root, "totals")
+                )
 
     w = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")

@@ -1,8 +1,7 @@
 """Streaming jobs over the delivered lines of a tables folder.
 
-The extract table itself is the landing data: the file stream source picks up
-``case_reports.parquet`` from the tables folder and the query runs until all
-available lines are processed.
+The extract table itself is the landing data, one file or a folder of part files.  The
+query takes up to ``FILES_PER_BATCH`` files at a time and runs until all are processed.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.session import new_work_dir
+from panelcast.sources.extracts import table_path
 from panelcast.streaming.extract_streams import (
     current_table,
     ingested_lines,
@@ -24,9 +24,17 @@ from panelcast.streaming.extract_streams import (
     totals_table,
 )
 
+FILES_PER_BATCH = 64
+
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_line_stream(spark, tables_dir, glob="case_reports.parquet")
+    location = table_path(tables_dir, "case_reports")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return read_line_stream(spark, location, max_files_per_trigger=FILES_PER_BATCH)
+    # A stream reads folders; a single file is picked out of its own.
+    return read_line_stream(spark, tables_dir, glob=os.path.basename(location))
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:

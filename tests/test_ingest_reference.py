@@ -96,3 +96,10 @@ def test_stream_restart_from_checkpoint(spark, sf0001, tmp_path):
     assert_matches(current_table(spark, root), sf0001, sql.UPSERT_CURRENT_REPORTS_SQL, KEY)
     stored = ingested_lines(spark, root)
     assert stored.count() == stored.select("line_no").distinct().count()
+
+
+@pytest.mark.parametrize("module,name,query,key", [c for c in CASES if c[0] is stream_jobs], ids=[c[1] for c in CASES if c[0] is stream_jobs])
+def test_streams_read_a_folder_of_part_files_in_batches(spark, sf0001, tmp_path, monkeypatch, module, name, query, key):
+    monkeypatch.setattr(module, "FILES_PER_BATCH", 2)
+    extract_lines(spark, sf0001).repartition(5, "line_no").write.parquet(str(tmp_path / "case_reports.parquet"))
+    assert_matches(getattr(module, name)(spark, str(tmp_path)), sf0001, query, key)

@@ -157,3 +157,25 @@ def test_equal_fold_scores_tie_in_any_order(spark):
     trials = spark.createDataFrame(rows, "run_id long, candidate_no int, fold_no int, r2 double, params string")
     for parts in (1, 3, 7):
         assert best_candidate(trials.repartition(parts)).first()["candidate_no"] == 0
+
+
+def test_forecast_band_is_as_wide_as_the_standard_error_says(spark):
+    from panelcast.operators.evaluation import forecast_band
+
+    rows = spark.range(400).select(
+        F.lit(1).cast("long").alias("run_id"), F.col("id").alias("cd_municipio"), F.to_date(F.lit("2020-01-01")).alias("dt_notificacao"),
+        (F.col("id") % 2 * 20).alias("actual"), F.lit(7.0).alias("predicted"),
+    )
+    band = forecast_band(rows).first()
+    assert (band["predicted_low"], band["predicted_high"]) == pytest.approx((7, 7))
+    # Standard deviation 10 over 400 rows: a standard error of 0.5.
+    assert band["actual_high"] - band["actual_low"] == pytest.approx(2 * 1.96 * 0.5, rel=0.12)
+    assert forecast_band(rows.repartition(3)).first()["actual_low"] == pytest.approx(band["actual_low"])
+
+
+def test_unknown_model_settings_are_rejected():
+    from panelcast.models.estimators import boosting, forest
+
+    for make, setting in ((forest, {"min_samples_split": 10}), (boosting, {"gamma": 1}), (forest, {"nonsense": 3})):
+        with pytest.raises(ValueError):
+            make(setting)
