@@ -101,10 +101,14 @@ def passes(kind, value):
     return {"email": True, "ip": kind != "ip" or max(map(int, value.split("."))) < 256, "card": 13 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}[kind]
 
 
-def test_confirmed_spans_match_the_plain_patterns(spark):
+@pytest.mark.parametrize("segment_chars", [pii.SEGMENT_CHARS, 5])
+def test_confirmed_spans_match_the_plain_patterns(spark, monkeypatch, segment_chars):
+    monkeypatch.setattr(pii, "SEGMENT_CHARS", segment_chars)
     draw = random.Random(6)  # the numbers and addresses are made up
     bits = ["1", "25", "4111111111111111", ".", "@", "a", "b.c", " ", "-", "+", "(", ")", "é", "\n"]
+    bits += [",", "é x", "ab cd"]
     texts = ODD + ["".join(draw.choices(bits, k=draw.randint(1, 40))) for _ in range(400)] + ["a@b.c_d@e.f x@y@z.com", "300.1.1.1 01.2.3.4.5", "+1 (013) 555-9871."]
+    texts.append("\n".join(f"é {i}: {draw.randint(10**8, 10**16)} m{i}@x.org 10.0.{i % 300}.1" for i in range(3000)))
     got = {r["doc_id"]: r for r in pii.find_personal_data(documents(spark, texts)).collect()}
     for i, text in enumerate(texts):
         spans = [(k, m.start(), m.end()) for k, p in PLAIN.items() for m in re.finditer(p, text or "") if passes(k, m[0])]
