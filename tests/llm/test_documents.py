@@ -128,6 +128,30 @@ def test_masking_replaces_spans_and_learned_trees_add_hidden_cards(spark):
     assert sum("[CARD]" in m for m in masked[300:320]) >= 15
 
 
+def made_up_numbers(seed):
+    """Functions that draw card numbers that pass the checksum, the same in groups of four, and phone numbers."""
+    draw = random.Random(seed)  # all made up for the tests
+    card = lambda: next(c for c in iter(lambda: "4" + "".join(draw.choices("0123456789", k=15)), "") if passes("card", c))
+    return card, lambda: " ".join(re.findall("....", card())), lambda: f"+1 ({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}"
+
+
+@pytest.fixture(scope="module")
+def number_texts():
+    card, grouped, phone = made_up_numbers(12)
+    return [f"river {make()} stone {i * 7919 % 10**6 + 10**9} lamp" for i in range(100) for make in (card, grouped, phone)]
+
+
+def test_numbers_side_by_side_are_all_found(spark, number_texts):
+    card, grouped, phone = made_up_numbers(13)
+    rows = [[phone(), "190.137.223.204"], [card(), card(), card()], [grouped(), grouped()], [phone(), card()], [card() for _ in range(300)]]
+    texts = ["lamp " + " ".join(row) + " door" for row in rows]
+    found = pii.find_personal_data(documents(spark, texts), pii.learn_trees(documents(spark, number_texts)))
+    for r in found.collect():
+        spans = {tuple(map(int, s.split(":")[1:])) for s in r["spans"].split(",") if s}
+        text = texts[r["doc_id"]]
+        assert {(text.index(n), text.index(n) + len(n)) for n in rows[r["doc_id"]]} <= spans
+
+
 def test_mix_meets_targets_and_texts_agree_with_the_plan(spark):
     docs = documents(spark, phrases(8, 200, 90) + ODD)
     plan = mixing.mix_report(docs, (5.0, 2.0, 1.0)).collect()
