@@ -152,6 +152,14 @@ def test_numbers_side_by_side_are_all_found(spark, number_texts):
         assert {(text.index(n), text.index(n) + len(n)) for n in rows[r["doc_id"]]} <= spans
 
 
+def test_words_before_a_number_count_across_a_cut(spark):
+    named = pii.FEATURES.index("named")
+    after_a_word = pii.Trees(((f"If (feature {named} <= 0.5)", "Predict: -1.0", "Else", "Predict: 1.0"),), (1.0,))
+    texts = ["é" * n + " Tel, 030 5550 1234" for n in (5, pii.SEGMENT_CHARS - 4)]  # a made-up number
+    found = pii.find_personal_data(documents(spark, texts), after_a_word).orderBy("doc_id").collect()
+    assert [r["spans"] for r in found] == [f"phone:{len(t) - 13}:{len(t)}" for t in texts]
+
+
 def test_mix_meets_targets_and_texts_agree_with_the_plan(spark):
     docs = documents(spark, phrases(8, 200, 90) + ODD)
     plan = mixing.mix_report(docs, (5.0, 2.0, 1.0)).collect()
