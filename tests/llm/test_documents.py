@@ -160,6 +160,13 @@ def test_words_before_a_number_count_across_a_cut(spark):
     assert [r["spans"] for r in found] == [f"phone:{len(t) - 13}:{len(t)}" for t in texts]
 
 
+def test_few_texts_keep_no_cards_or_addresses_readable(spark):
+    card, *_ = made_up_numbers(14)
+    docs = documents(spark, [f"lamp {card()} {card()} door", "seen at 999.10.20.30.40 today", "stone 1234567890 lamp"])
+    masked = [r["text"] for r in pii.mask_personal_data(docs, pii.learn_trees(docs)).orderBy("doc_id").collect()]
+    assert masked == ["lamp [CARD] [CARD] door", "seen at 999.[IP] today", "stone 1234567890 lamp"]
+
+
 def test_mix_meets_targets_and_texts_agree_with_the_plan(spark):
     docs = documents(spark, phrases(8, 200, 90) + ODD)
     plan = mixing.mix_report(docs, (5.0, 2.0, 1.0)).collect()
