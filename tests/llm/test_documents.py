@@ -167,6 +167,12 @@ def test_few_texts_keep_no_cards_or_addresses_readable(spark):
     assert masked == ["lamp [CARD] [CARD] door", "seen at 999.[IP] today", "stone 1234567890 lamp"]
 
 
+def test_phone_numbers_without_country_code_are_found(spark, number_texts):
+    texts = ["river tel (415) 555-0134 lamp", "river (628) 555-0178 lamp", "river 1000023757 lamp", "river +1 (415) 555-0134 190.137.223.204"]  # made-up numbers
+    found = pii.find_personal_data(documents(spark, texts), pii.learn_trees(documents(spark, number_texts)))
+    assert [r["spans"] for r in found.orderBy("doc_id").collect()] == ["phone:10:24", "phone:6:20", "", "ip:24:39,phone:6:23"]
+
+
 def test_mix_meets_targets_and_texts_agree_with_the_plan(spark):
     docs = documents(spark, phrases(8, 200, 90) + ODD)
     plan = mixing.mix_report(docs, (5.0, 2.0, 1.0)).collect()
