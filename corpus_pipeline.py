@@ -39,9 +39,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    tokens = docs.select("doc_id", "source", byte_bpe.encode("text", jobs.rank_file()).alias("ids"))
-    return tokens.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Token ids of every document of the mix, and the text that they decode to."""
+    tokens = docs.select("doc_id", "source", byte_bpe.encode_and_decode("text", jobs.rank_file()).alias("t"))
+    return tokens.select("doc_id", "source", "t.ids", F.size("t.ids").cast("long").alias("n_tokens"), F.col("t.decoded").cast("string").alias("decoded"))
 
 
 STAGES = [

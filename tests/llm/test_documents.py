@@ -14,6 +14,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from panelcast.llm import byte_bpe, jobs, mixing, neighbour_votes, pii, quality_rules, simhash, unigram_counts
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -209,6 +210,12 @@ def test_tokens_equal_the_reference_encoder_and_decode_to_the_text(spark, ranks)
         assert all(0 <= t["start"] < t["end"] <= len(text) for t in r["tokens"])
 
 
+def test_tokens_of_the_mix_come_with_the_text_they_decode_to(spark):
+    tokens = {r["doc_id"]: r for r in corpus_pipeline.tokenized_documents(spark, documents(spark, ODD), "").collect()}
+    assert [tokens[i]["decoded"] for i in range(len(ODD))] == [t or "" for t in ODD]
+    assert all(r["n_tokens"] == len(r["ids"]) for r in tokens.values())
+
+
 def test_unigram_counts_equal_the_library(spark):
     vocabulary = unigram_counts.sentencepiece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     held = unigram_counts.json.loads(vocabulary)["pieces"]
