@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import byte_bpe, mixing, neighbour_votes, pii, quality_rules, simhash, top_inner_products, unigram_counts, warc
+from panelcast.llm import (
+    byte_bpe,
+    mixing,
+    neighbour_votes,
+    packing,
+    phrases,
+    pii,
+    prefix_trie,
+    quality_rules,
+    simhash,
+    top_inner_products,
+    unigram_counts,
+    warc,
+)
 from panelcast.session import new_work_dir
 
 #: Weights of the sources in turn, by name.
@@ -83,3 +96,19 @@ def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of unigram tokens in every document."""
     vocabulary = unigram_counts.sentencepiece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return unigram_counts.count_tokens(read(spark, tables_dir, "documents"), vocabulary)
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What conversations share from their first turn on, after each took over the start of another."""
+    return prefix_trie.prefix_trie(prefix_trie.branched(read(spark, tables_dir, "conversations")))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words in every language."""
+    return phrases.collocations(read(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as tokens, packed into sequences of 4,096."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return packing.packed_sequences(read(spark, tables_dir, "documents"), f.read())
