@@ -31,9 +31,9 @@ from panelcast.session import materialize
 
 MAX_WORDS = 4
 #: Bytes of text that are counted at once in a task.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 #: Bytes of text for each hash partition.  They hold no more phrases than twice their number.
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 #: Bits of the bitmap of survivors (16 MB).
 BITMAP_BITS = 1 << 27
 #: Lower-cases A-Z, turns what ends a piece into a line feed and a tab into a space.
@@ -90,15 +90,15 @@ def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _summaries(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """One row per chunk and hash partition: the codes of its phrases and how often each occurs."""
+    """Per chunk, number of words and hash partition: the codes of the phrases and how often each occurs."""
     for lang, words, pieces in _chunks(batches):
-        keys, counts = np.unique(np.concatenate([k for _, k in _codes(lang, words, pieces, parts)]), return_counts=True)
-        codes, counts = keys.astype(np.uint32), counts.astype(np.uint32)
-        here = keys >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(here.astype(np.int64), prepend=-1))
-        spans = list(zip(starts, [*starts[1:], len(keys)]))
-        columns = [pa.array(here[starts].astype(np.int32)), *(pa.array([a[s:e].tobytes() for s, e in spans], pa.binary()) for a in (codes, counts))]
-        yield pa.RecordBatch.from_arrays(columns, ["part", "codes", "counts"])
+        for _, keys in _codes(lang, words, pieces, parts):
+            keys, counts = np.unique(keys, return_counts=True)
+            here = (keys >> np.uint64(32)).astype(np.int32)
+            starts = np.flatnonzero(np.diff(here, prepend=-1))
+            spans = list(zip(starts, [*starts[1:], len(keys)]))
+            columns = [pa.array([a[s:e].astype(np.uint32).tobytes() for s, e in spans], pa.binary()) for a in (keys, counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(here[starts]), *columns], ["part", "codes", "counts"])
 
 
 class Summary:
