@@ -59,7 +59,7 @@ def _tokenizer(settings: str) -> Tokenizer:
 
 @lru_cache(maxsize=2)
 def _memory(settings: str) -> Memory:
-    return Memory()
+    return Memory(128 << 20)
 
 
 def _word_ids(words: list[bytes], settings: str) -> Iterator[bytes]:
