@@ -1,32 +1,31 @@
-"""Random search with expanding, time-ordered folds.
+"""Random search with expanding, time-ordered folds that a stopped run can go on with.
 
-Candidates are distinct points of a parameter grid drawn with a seed.  Each is
-fitted on every fold of the training rows in their (municipality, period)
-order - fold i trains on all rows before its test block, never on later ones -
-and scored by unclipped R^2.  Fits are Spark jobs; several run at once from a
-thread pool, each on the same cached feature table.
+Candidates are distinct points of a parameter grid drawn with a seed.  Each is fitted on every
+fold of the training rows in their (municipality, period) order - fold i trains on all rows
+before its test block, never on later ones - and scored by unclipped R^2.  All fits read the
+same binned table, and as many run at once as the cluster has room for.  Every finished fit is
+written to the search's log; a search that finds a log fits only what is missing there.
 """
 
 from __future__ import annotations
 
 import hashlib
 import itertools
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from panelcast.functions.metrics import error_aggregates
-from panelcast.models.estimators import fit
-from panelcast.operators.splits import panel_positions
+from panelcast.models.estimators import BinnedTable, fold_r2, free_jobs
+from panelcast.session import new_work_dir
 
 # Search spaces: setting -> values, in the order they are listed for users.
-# Settings the tree learners lack (minimum split size, gamma, L1/L2 penalties)
-# are left out.
 FOREST_GRID = {
     "n_estimators": [100, 200, 300, 500],
     "max_depth": [10, 20, 30, None],
+    "min_samples_split": [2, 5, 10, 15],
     "min_samples_leaf": [1, 2, 4, 6],
     "max_features": ["sqrt", "log2", None],
     "max_samples": [0.7, 0.8, 0.9, None],
@@ -74,54 +73,47 @@ def fold_bounds(n: int, k: int) -> list[tuple[int, int, int]]:
     return [(i, n - (k - i) * t, n - (k - i - 1) * t) for i in range(k)]
 
 
-def r2_score(pred: DataFrame, actual: str = "label", predicted: str = "prediction") -> float | None:
-    """Unclipped R^2 (1 - SSE/SST; constant actual gives 1 or 0; NULL below 2 rows)."""
-    g = pred.agg(*error_aggregates(F.col(actual), F.col(predicted))).first()
-    n, sse, sst = g["_n"], g["_sse"], g["_sst"]
-    if not n or n < 2:
-        return None
-    if sst == 0:
-        return 1.0 if sse == 0 else 0.0
-    return 1.0 - sse / sst
-
-
-def cross_validate(
-    spark: SparkSession,
-    family: str,
-    train: DataFrame,
-    features: Sequence[str],
-    candidates: Sequence[Mapping],
-    k: int,
-    parallelism: int = 4,
-) -> DataFrame:
-    """One row per (candidate, fold): train and test sizes and unclipped R^2."""
-    ordered = panel_positions(train, pos="_pos", total="_n").cache()
-    n = ordered.select(F.max("_n")).first()[0] or 0
-    bounds = fold_bounds(n, k)
-
-    def run(job):
-        c, params, (fold, train_end, test_end) = job
-        fit_rows = ordered.filter(F.col("_pos") < train_end)
-        test_rows = ordered.filter((F.col("_pos") >= train_end) & (F.col("_pos") < test_end))
-        model = fit(family, fit_rows, features, params)
-        r2 = r2_score(model.transform(test_rows))
-        return (c, fold, int(train_end), int(test_end - train_end), r2)
-
-    jobs = [(c, p, b) for c, p in enumerate(candidates) for b in bounds]
+SCORES = "candidate_no int, fold int, n_train bigint, n_test bigint, r2 double"
+
+
+def read_log(table: BinnedTable, log_dir: str) -> DataFrame:
+    """The fits that a search has finished; a fit that was stopped while it was written is not among them."""
+    return table.rows.sparkSession.read.schema(SCORES).option("recursiveFileLookup", "true").parquet(log_dir)
+
+
+def cross_validate(table: BinnedTable, family: str, candidates: Sequence[Mapping], k: int, log_dir: str | None = None) -> DataFrame:
+    """One row per (candidate, fold): train and test sizes and unclipped R^2.
+
+    ``log_dir`` belongs to one search: one table, family, list of candidates and number of folds.
+    """
+    spark = table.rows.sparkSession
+    log_dir = log_dir or new_work_dir(spark, f"{family}-search")
+    spark.createDataFrame([], SCORES).write.mode("append").parquet(f"{log_dir}/start")
+    done = {(r["candidate_no"], r["fold"]) for r in read_log(table, log_dir).collect()}
+    waiting = [(c, *bounds) for c in range(len(candidates)) for bounds in fold_bounds(table.n_train, k) if (c, bounds[0]) not in done]
+
+    def run(job: tuple[int, int, int, int]) -> None:
+        candidate, fold, train_end, test_end = job
+        r2 = fold_r2(family, table, candidates[candidate], train_end, test_end)
+        row = (candidate, fold, train_end, test_end - train_end, r2)
+        spark.createDataFrame([row], SCORES).coalesce(1).write.mode("append").parquet(f"{log_dir}/{candidate}-{fold}")
+
+    pool = ThreadPoolExecutor(free_jobs(table.rows, table.n_train))
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rows = list(pool.map(run, jobs))
+        for finished in [pool.submit(run, job) for job in waiting]:
+            finished.result()
     finally:
-        ordered.unpersist()
-    return spark.createDataFrame(rows, "candidate_no int, fold int, n_train bigint, n_test bigint, r2 double")
+        pool.shutdown(cancel_futures=True)
+    return read_log(table, log_dir).distinct()
 
 
 def best_of(scores: DataFrame) -> tuple[int, float | None]:
-    """Highest mean fold R^2; the earliest candidate wins exact ties."""
-    means = scores.groupBy("candidate_no").agg(
-        F.when(F.count_if(F.col("r2").isNull()) == 0, F.avg("r2")).alias("mean_r2")
-    )
-    best = means.filter(F.col("mean_r2").isNotNull()).orderBy(F.desc("mean_r2"), "candidate_no").first()
-    if best is None:
+    """Highest mean fold R^2; the earliest candidate wins exact ties, one without a score never does."""
+    folds = defaultdict(list)
+    for r in scores.collect():  # one row per fit
+        folds[r["candidate_no"]].append(r["r2"])
+    means = {c: math.fsum(r2) / len(r2) for c, r2 in folds.items() if None not in r2}
+    if not means:
         return 0, None
-    return int(best["candidate_no"]), best["mean_r2"]
+    best = max(means, key=lambda c: (means[c], -c))
+    return best, means[best]

@@ -176,6 +176,6 @@ def test_forecast_band_is_as_wide_as_the_standard_error_says(spark):
 def test_unknown_model_settings_are_rejected():
     from panelcast.models.estimators import boosting, forest
 
-    for make, setting in ((forest, {"min_samples_split": 10}), (boosting, {"gamma": 1}), (forest, {"nonsense": 3})):
+    for make, setting in ((forest, {"learning_rate": 10}), (boosting, {"gamma": 1}), (forest, {"nonsense": 3})):
         with pytest.raises(ValueError):
-            make(setting)
+            make(setting, 5)
