@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.llm.components import connected_components
+from panelcast.llm.text import free_name
 from panelcast.session import Scratch
 
 BITS = 64
@@ -174,21 +175,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     any other; repeated rows are repeated in the result; rows with a null id get their group's
     smallest id (null if it has none).
     """
-    scratch = Scratch(docs.sparkSession, "fingerprints")
-    prints = scratch.keep(docs.select("doc_id", fingerprints("text", shingle_words).alias("fp")))
+    named = _groups(docs.select("doc_id", fingerprints("text", shingle_words).alias("fp")), max_distance)
+    return named.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``prints`` (with doc_id and fp) with ``root``, the name of each row's group, and its ``component_id``."""
+    scratch = Scratch(prints.sparkSession, "fingerprints")
+    prints = scratch.keep(prints)
     copies = scratch.keep(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
     roots = connected_components(linked_fingerprints(copies.select("fp"), max_distance)).withColumnRenamed("node", "fp")
     grouped = copies.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     ids = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = grouped.join(ids, "root").select("fp", "component_id")
-    return prints.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(grouped.join(ids, "root").select("fp", "root", "component_id"), "fp")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their near-duplicate group, each id once.
+    """One row of ``docs`` for every near-duplicate group: that with the smallest id.
 
+    Where an id has several texts, each is judged by itself, so an id can stay more than once.
     Rows with a null id cannot be named by a group and all stay.
     """
-    first = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_distance).filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.filter(F.col("doc_id").isNull()))
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    prints = docs.filter("doc_id IS NOT NULL").select("doc_id", digest.alias("digest"), fingerprints("text", shingle_words).alias("fp"))
+    first = _groups(prints, max_distance).groupBy("root").agg(F.min(F.struct("doc_id", "digest")).alias("first")).select("first.*")
+    name = free_name(docs, "digest")
+    first = first.withColumnRenamed("digest", name)
+    kept = docs.withColumn(name, digest).join(first, ["doc_id", name], "left_semi").dropDuplicates(["doc_id", name])
+    return kept.select(docs.columns).unionByName(docs.filter(F.col("doc_id").isNull()))

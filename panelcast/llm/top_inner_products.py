@@ -53,11 +53,11 @@ def best_of_block(ids: np.ndarray, columns: np.ndarray, norms: np.ndarray, query
     return ids[alive], score
 
 
-def _matrix(values: pa.Array, width: int) -> np.ndarray:
+def _matrix(values: pa.Array, count: int, width: int) -> np.ndarray:
     """Rows x dimensions; doubles where every sum of products is exact in them, else Python integers."""
-    flat = values.flatten().to_numpy().reshape(-1, width)
+    flat = values.flatten().to_numpy().reshape(count, width)
     high = float(np.abs(flat).max(initial=0))
-    return flat if high * high * max(width, 1) < 2**52 else np.array([[int(x) for x in row] for row in flat], object).reshape(-1, width)
+    return flat if high * high * max(width, 1) < 2**52 else np.array([[int(x) for x in row] for row in flat], object).reshape(count, width)
 
 
 def _search(k: int):
@@ -66,7 +66,7 @@ def _search(k: int):
             for row in range(batch.num_rows):
                 width = batch["width"][row].as_py()
                 ids, queries = (batch[c][row].values.to_numpy() for c in ("ids", "query_ids"))
-                rows, asked = (_matrix(batch[c][row].values, width) for c in ("vectors", "query_vectors"))
+                rows, asked = (_matrix(batch[c][row].values, len(n), width) for c, n in (("vectors", ids), ("query_vectors", queries)))
                 if object in (rows.dtype, asked.dtype):
                     rows, asked = rows.astype(object), asked.astype(object)
                 columns = np.ascontiguousarray(rows.T)
@@ -90,7 +90,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int) -> DataFrame
     A component x counts as floor(scale * x); the score is the integer inner product, ties go to the
     smaller id, and a score beyond the range of a long is held at its end.  Vectors that are null or
     hold a null or non-finite component, and rows without an id, take no part; vectors of unlike
-    length never meet.  Repeated ids are one candidate for each distinct vector.
+    length never meet, and empty ones score 0 with each other.  Repeated ids are one candidate for each distinct vector.
     """
     spark = vectors.sparkSession
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))

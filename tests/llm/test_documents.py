@@ -117,6 +117,13 @@ def test_confirmed_spans_match_the_plain_patterns(spark, monkeypatch, segment_ch
         assert (got[i]["spans"], got[i]["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
 
 
+def test_no_text_is_lost_where_ids_repeat(spark):
+    first, second = phrases(31, 2)
+    rows = [(3, first), (5, first), (5, second), (5, second), (None, first)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(0, first), (3, first), (5, second)])
+
+
 def test_masking_replaces_spans_and_learned_trees_add_hidden_cards(spark):
     draw = random.Random(7)  # made-up card numbers that pass the checksum
     card = lambda: next(c for c in iter(lambda: "4" + "".join(draw.choices("0123456789", k=15)), "") if passes("card", c))

@@ -28,6 +28,12 @@ def test_top_k_equals_brute_force_with_ties_and_unusable_vectors(spark):
     assert set(got) == set(range(0, 350, 50))
 
 
+def test_empty_vectors_meet_each_other_only(spark):
+    rows = [(0, []), (3, []), (50, [1.0]), (51, [0.5]), (60, [])]
+    got = top_inner_products.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0, 5, 256)
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 3, 0), (0, 2, 60, 0), (50, 1, 51, 256 * 128)]
+
+
 def test_archives_store_large_payloads_once_and_read_back(spark, tmp_path):
     page = "<p>é\r\n\r\nWARC/1.1\r\n</p>"
     html = {1: page * 100, 2: page * 100, 3: "small", 4: "small", 5: None, 6: page * 100, 7: "x" * 1000}
