@@ -130,9 +130,9 @@ def _survivors(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa
     """Merge the summaries of a hash partition; the bits of what may be frequent, from 1 on."""
     summary, waiting, size = Summary(min_count, 2 * PART_BYTES // min_count + 1), [], 0
     for batch in batches:
-        for part, codes, counts in zip(*(c.to_pylist() for c in batch.columns)):
-            keys = np.frombuffer(codes, np.uint32).astype(np.uint64) | np.uint64(part << 32)
-            waiting.append((keys, np.frombuffer(counts, np.uint32).astype(np.int64)))
+        for part, codes, counts in zip(*batch.columns):
+            keys = np.frombuffer(codes.as_buffer(), np.uint32).astype(np.uint64) | np.uint64(part.as_py() << 32)
+            waiting.append((keys, np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)))
             size += len(keys)
             if size >= summary.capacity:
                 summary.merge(*map(np.concatenate, zip(*waiting)))
