@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-#: Pieces that a worker remembers; when full it starts afresh.
-REMEMBERED = 400_000
+#: Bytes that a worker's remembered pieces may take; when full it starts afresh.
+REMEMBERED = 32 << 20
 #: Ids that are looked up at once when decoding.
 LOOKED_UP = 1 << 18
 
@@ -73,20 +74,28 @@ def pieces(text: str) -> list[str]:
     return joined
 
 
-@lru_cache(maxsize=4)
-def _memory(rank_file: bytes) -> dict[str, bytes]:
+class Pieces(dict):
     """Ids, as int32 bytes, of the pieces met so far; all but a text's first piece follow a space."""
-    return {}
+
+    size = 0
+
+
+@lru_cache(maxsize=4)
+def _memory(rank_file: bytes) -> Pieces:
+    return Pieces()
 
 
-def _learn(rank_file: bytes, known: dict[str, bytes], met: set[str]) -> None:
-    if len(known) > REMEMBERED:
+def _learn(rank_file: bytes, known: Pieces, met: set[str]) -> None:
+    if known.size > REMEMBERED:
         known.clear()
+        known.size = 0
     new = [piece for piece in met if piece not in known]
     for at in range(0, len(new), 10_000):
         part = new[at : at + 10_000]
         encoded = tokenizer(rank_file).encode_batch_fast([" " + p for p in part], add_special_tokens=False)
-        known.update((p, np.array(e.ids, np.int32).tobytes()) for p, e in zip(part, encoded))
+        for piece, found in zip(part, encoded):
+            known[piece] = ids = np.array(found.ids, np.int32).tobytes()
+            known.size += getsizeof(piece) + getsizeof(ids) + 100  # and its place in the table
 
 
 def encode_texts(texts: list[str | None], rank_file: bytes) -> pa.ListArray:

@@ -242,3 +242,13 @@ def test_votes_tell_held_out_junk_from_clean_texts(spark):
     scores = {r["doc_id"]: r["score"] for r in neighbour_votes.score(docs, neighbour_votes.fit(docs, labels)).collect()}
     assert all((scores[i] >= 0.3) == bool(i % 2) for i in range(100, 200))
     assert scores[200] == scores[201] == 0.5
+
+
+def test_remembered_pieces_are_bounded_by_bytes(monkeypatch):
+    ranks = jobs.rank_file()
+    texts = [f" x{chr(0x4E00 + i)}{'漢字' * 200}" for i in range(300)]
+    whole = byte_bpe.encode_texts(texts, ranks).to_pylist()
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 100_000)
+    for at in range(0, 300, 20):
+        assert byte_bpe.encode_texts(texts[at : at + 20], ranks).to_pylist() == whole[at : at + 20]
+        assert byte_bpe._memory(ranks).size < 100_000 + 20 * 6_000
