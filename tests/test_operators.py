@@ -179,3 +179,11 @@ def test_unknown_model_settings_are_rejected():
     for make, setting in ((forest, {"learning_rate": 10}), (boosting, {"gamma": 1}), (forest, {"nonsense": 3})):
         with pytest.raises(ValueError):
             make(setting, 5)
+
+
+def test_each_study_gets_one_file_of_metrics(spark, tmp_path):
+    from panelcast.sources.sinks import write_metrics
+
+    rows = spark.range(40).select(F.concat(F.lit("model "), "id").alias("model"), (F.col("id") % 3).alias("study_id"), F.rand(1).alias("mse"))
+    write_metrics(rows.repartition(8), str(tmp_path / "metrics"), by="study_id")
+    assert sorted(f.parent.name for f in (tmp_path / "metrics").rglob("part-*.csv")) == ["study_id=0", "study_id=1", "study_id=2"]
