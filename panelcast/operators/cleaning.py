@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.parsing import (
@@ -60,12 +60,23 @@ def parse_weather(lines: DataFrame, zero_temperature_missing: bool = True) -> Da
     return lines.withColumns(exprs)
 
 
+def row_digest(cols: Sequence[str]) -> Column:
+    """32 bytes (SHA-256) that stand for the values of text and integer columns.
+
+    Every value is written after its length and a NULL as a sign of its own, so only equal rows are
+    written alike, and NULLs equal each other.
+    """
+    texts = [F.col(c).cast("string") for c in cols]
+    written = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*written), 256))
+
+
 def exact_copies(lines: DataFrame, content: Sequence[str] = CONTENT_COLUMNS) -> DataFrame:
     """One row per group of lines equal in ``content`` (NULLs equal, exact text):
     the lowest ``line_no``, its ``src_file`` and the group size ``copies``."""
     first = F.min(F.struct("line_no", "src_file")).alias("_first")
     return (
-        lines.groupBy(*content)
+        lines.groupBy(row_digest(content).alias("_digest"))
         .agg(first, F.count(F.lit(1)).alias("copies"))
         .select("_first.line_no", "_first.src_file", "copies")
     )
@@ -77,7 +88,7 @@ def drop_exact_copies(lines: DataFrame, content: Sequence[str] = CONTENT_COLUMNS
     Implemented as a left-semi join of the lines with the kept ``line_no``s, which
     keeps every column without carrying them through the aggregate.
     """
-    kept = lines.groupBy(*content).agg(F.min("line_no").alias("line_no")).select("line_no")
+    kept = lines.groupBy(row_digest(content).alias("_digest")).agg(F.min("line_no").alias("line_no")).select("line_no")
     return lines.join(kept, on="line_no", how="left_semi")
 
 

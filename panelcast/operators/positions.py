@@ -1,7 +1,8 @@
-"""Dense global row positions without funnelling the table through one task.
+"""Dense row positions without funnelling the table through one task.
 
 A window ``row_number() OVER (ORDER BY ...)`` without ``PARTITION BY`` moves
-every row into a single partition.  Instead rows are grouped into *buckets*: a
+every row into a single partition.  :func:`number_rows` numbers a whole table that it
+writes in order.  Within groups of rows, :func:`with_positions` uses *buckets*: a
 key that never decreases along the requested order (a municipality code for
 municipality-then-date order, ``line_no div B`` for delivery order).  Counting
 rows per bucket gives a table with one row per bucket; a running sum over that
@@ -52,6 +53,34 @@ def running_totals(
     )
 
 
+def number_rows(
+    df: DataFrame, order_cols: Sequence[str], pos_col: str = "pos", total_col: str | None = None, range_col: str | None = None
+) -> DataFrame:
+    """Add ``pos_col``, each row's 0-based place in ``order_cols`` order over the whole table.
+
+    The rows are written once, sorted into as many consecutive ranges as a shuffle has partitions.  A
+    row's place is its range's offset plus its place there, so nothing is sorted or computed again.
+    ``total_col`` adds the number of rows, ``range_col`` the number of the row's range.
+    """
+    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    # The id holds the number of the partition above 33 bits for the place in it.
+    written = materialize(ordered.withColumn("_at", F.monotonically_increasing_id()), "ordered")
+    written = written.withColumn("_range", F.shiftright("_at", 33))
+    counts = written.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_range",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy()).alias("_total"),
+    )
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    added = {pos_col: F.col("_offset") + place}
+    added |= {total_col: F.col("_total")} if total_col else {}
+    added |= {range_col: F.col("_range")} if range_col else {}
+    numbered = written.join(F.broadcast(offsets), "_range")
+    return numbered.select(*df.columns, *[value.alias(name) for name, value in added.items()])
+
+
 def bucket_offsets(
     df: DataFrame,
     bucket: str,
@@ -99,8 +128,3 @@ def with_positions(
     if total_col:
         out = out.withColumnRenamed("_total", total_col)
     return out.drop("_rows", "_offset", "_total")
-
-
-def line_bucket(line_no: str = "line_no", rows_per_bucket: int = 1 << 20) -> Column:
-    """Bucket of a delivery-order key: consecutive ranges of ``rows_per_bucket`` ids."""
-    return F.floor(F.col(line_no) / F.lit(rows_per_bucket)).cast("long")

@@ -14,20 +14,17 @@ from panelcast.functions.parsing import month_index, notification_date, weather_
 from panelcast.operators import cleaning, gapfill
 from panelcast.operators.panel import PANEL_COLUMNS
 from panelcast.operators.panel import monthly_panel as build_panel
-from panelcast.operators.positions import line_bucket, with_positions
+from panelcast.operators.positions import number_rows, with_positions
 from panelcast.operators.profiles import null_profile as profile_columns
 from panelcast.operators.profiles import zero_share
 from panelcast.plans.inputs import extract_lines
-from panelcast.session import materialize, new_work_dir
+from panelcast.session import intermediate_tables, materialize, new_work_dir
 from panelcast.sources.extracts import read_extract_files, typed_lines
 from panelcast.sources.sinks import read_semicolon_csv, write_parquet, write_semicolon_csv
 from panelcast.spec import CONTENT_COLUMNS, DATE_TEXT, ENTITY, EXTRACT_COLUMNS, TEMP, WEATHER
 
 log = logging.getLogger(__name__)
 
-# Rows of one delivery-order bucket; buckets are numbered together in one task.
-LINES_PER_BUCKET = 1 << 20
-
 
 def read_raw_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read delivered TSV extract files into typed lines (weather as doubles)."""
@@ -62,19 +59,21 @@ def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.parse_dates(lines).select("line_no", DATE_TEXT)
 
 
-def file_order_fill(lines: DataFrame, method: str, rows_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
+def file_order_fill(lines: DataFrame, method: str) -> DataFrame:
     """Fill the parsed weather of all lines by position in delivery order,
-    ignoring municipality (the compatibility fill)."""
-    parsed = cleaning.parse_weather(lines).withColumn("_bucket", line_bucket("line_no", rows_per_bucket))
-    pos = with_positions(parsed, ["line_no"], bucket="_bucket", pos_col="_pos")
-    filled = gapfill.fill_gaps(pos, WEATHER, "_pos", method, bucket="_bucket")
-    return filled.drop("_pos", "_bucket")
+    ignoring municipality (the compatibility fill).
+
+    Every column of ``lines`` is written on the way, so pass only those that are needed.  The last
+    known values are carried over the ranges of the written table, whose number does not grow with it.
+    """
+    pos = number_rows(cleaning.parse_weather(lines), ["line_no"], pos_col="_pos", range_col="_range")
+    return gapfill.fill_gaps(pos, WEATHER, "_pos", method, bucket="_range").drop("_pos", "_range")
 
 
 def interpolate_file_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear interpolation over the whole file in delivery order; leading gaps stay."""
     lines = extract_lines(spark, tables_dir)
-    return file_order_fill(lines, gapfill.LINEAR).select("line_no", *WEATHER)
+    return file_order_fill(lines.select("line_no", *WEATHER), gapfill.LINEAR)
 
 
 def entity_order_fill(lines: DataFrame, method: str) -> DataFrame:
@@ -150,12 +149,17 @@ class CleanResult:
 CLEAN_COLUMNS = [*EXTRACT_COLUMNS, "year", "month", "day", "day_of_week", "week_of_year", "day_of_year"]
 
 
-def fill_and_deduplicate(lines: DataFrame, rows_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
+def fill_and_deduplicate(lines: DataFrame) -> DataFrame:
     """The first half of the compatibility cleaning order: mark missing weather
     (temperature 0 too), fill across the whole table in delivery order (linear,
-    then last, then first value), then drop exact copies (after filling)."""
-    filled = file_order_fill(lines, gapfill.LINEAR_BOTH, rows_per_bucket)
-    return cleaning.drop_exact_copies(filled, CONTENT_COLUMNS)
+    then last, then first value), then drop exact copies (after filling).
+
+    The other columns take part as a digest and come back for the lines that stay.
+    """
+    rest = cleaning.row_digest([c for c in CONTENT_COLUMNS if c not in WEATHER])
+    filled = file_order_fill(lines.select("line_no", rest.alias("_rest"), *WEATHER), gapfill.LINEAR_BOTH)
+    kept = filled.groupBy("_rest", *WEATHER).agg(F.min("line_no").alias("line_no")).drop("_rest")
+    return lines.drop(*WEATHER).join(kept, "line_no").select(*lines.columns)
 
 
 def finish_clean(kept: DataFrame) -> DataFrame:
@@ -166,9 +170,9 @@ def finish_clean(kept: DataFrame) -> DataFrame:
     return out.select(*CLEAN_COLUMNS, *flag_columns().keys())
 
 
-def clean_lines(lines: DataFrame, rows_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
-    """The compatibility cleaning job as one lazy plan."""
-    return finish_clean(fill_and_deduplicate(lines, rows_per_bucket))
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """The compatibility cleaning job without its reports."""
+    return finish_clean(fill_and_deduplicate(lines))
 
 
 def run_clean(spark: SparkSession, lines: DataFrame, out_path: str) -> CleanResult:
@@ -185,9 +189,10 @@ def run_clean(spark: SparkSession, lines: DataFrame, out_path: str) -> CleanResu
         F.count(F.lit(1)).alias("lines"),
         F.count_if(weather_number(F.col(TEMP)) == 0.0).alias("temperature_zeros"),
     ).first()
-    kept = materialize(fill_and_deduplicate(lines), "clean_kept")
-    n_kept = kept.count()
-    write_parquet(finish_clean(kept), out_path)
+    with intermediate_tables(spark):
+        kept = materialize(fill_and_deduplicate(lines), "clean_kept")
+        n_kept = kept.count()
+        write_parquet(finish_clean(kept), out_path)
     table = spark.read.parquet(out_path)
     n_out = table.count()
     reports["temperature_zeros_to_null"] = counts["temperature_zeros"]

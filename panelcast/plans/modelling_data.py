@@ -10,6 +10,7 @@ from panelcast.operators import features, splits
 from panelcast.operators.panel import monthly_reports
 from panelcast.plans.cleaning import panel
 from panelcast.plans.inputs import extract_lines
+from panelcast.session import materialize
 from panelcast.spec import ENTITY, PERIOD, TARGET
 
 
@@ -36,12 +37,12 @@ def case_history_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def panel_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense global positions in (municipality, period) order."""
-    return splits.panel_positions(panel(spark, tables_dir)).select(ENTITY, PERIOD, "pos")
+    return splits.panel_positions(panel(spark, tables_dir).select(ENTITY, PERIOD))
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positional 80/20 split."""
-    return splits.holdout_by_position(panel(spark, tables_dir)).select(ENTITY, PERIOD, "split")
+    return splits.holdout_by_position(materialize(panel(spark, tables_dir).select(ENTITY, PERIOD), "keys"))
 
 
 def holdout_split_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def naive_forecasts(p: DataFrame) -> DataFrame:
     3-row mean and drift (2 lag1 - lag2), each clipped at 0, in long form."""
     lags = features.lag_columns(cols=[TARGET], lags=(1, 2, 12))
     means = features.trailing_mean_columns(cols=[TARGET], windows=(3,))
-    wide = splits.holdout_by_position(p).withColumns({**lags, **means})
+    cases = materialize(p.select(ENTITY, PERIOD, TARGET), "cases")
+    wide = splits.holdout_by_position(cases).withColumns({**lags, **means})
     test = wide.filter(F.col("split") == "test").na.drop(
         subset=[TARGET, "qntd_casos_lag1", "qntd_casos_lag2", "qntd_casos_lag12", "qntd_casos_rm3"]
     )

@@ -11,10 +11,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Working folders to delete at the end of the innermost :func:`intermediate_tables`.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,7 +48,32 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     The root keeps its URI scheme, so a mounted ``file:`` folder stays one even
     where the cluster's default file system is another.
     """
-    return os.path.join(checkpoint_root(spark), "panelcast", f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(checkpoint_root(spark), "panelcast", f"{name}-{uuid.uuid4().hex[:12]}")
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
+    return path
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the working folders that are made inside, once their reader's result is written.
+
+    The folder of the result itself is to be named before.
+    """
+    outer = _passing.set([])
+    try:
+        yield
+    finally:
+        made = _passing.get()
+        _passing.reset(outer)
+        for path in made:
+            delete_folder(spark, path)
 
 
 class Scratch:
@@ -67,10 +97,7 @@ class Scratch:
         for table in tables:
             path, _ = self._paths.pop(id(table), (None, None))
             if path:
-                jvm = self.spark.sparkContext._jvm
-                target = jvm.org.apache.hadoop.fs.Path(path)
-                conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-                target.getFileSystem(conf).delete(target, True)
+                delete_folder(self.spark, path)
 
 
 def materialize(df, name: str = "materialized"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +14,12 @@ from panelcast.functions.metrics import clipped, error_aggregates, metrics_from_
 from panelcast.functions.parsing import notification_date, weather_number
 from panelcast.models.search import fold_bounds, sample_candidates
 from panelcast.operators import gapfill
+from panelcast.operators.cleaning import exact_copies
 from panelcast.operators.explore import correlation_matrix, monthly_box_stats, symptom_shares
-from panelcast.operators.positions import with_positions
+from panelcast.operators.positions import number_rows, with_positions
 from panelcast.operators.trials import best_candidate
+from panelcast.plans import cleaning
+from panelcast.session import checkpoint_root
 
 
 def _fill(spark, rows, method, by_entity, bucket_rows):
@@ -49,6 +53,36 @@ def test_positions_are_dense_across_buckets(spark):
     assert got == {k: k for k in range(1000)}
 
 
+def test_rows_of_a_whole_table_are_numbered_in_order(spark):
+    rows = [(i % 3, i * 7 % 1000) for i in range(1000)] + [(1, None)]
+    df = spark.createDataFrame(rows, "a int, b int")
+    got = [tuple(r) for r in number_rows(df, ["a", "b"], "pos", "n", "part").orderBy("pos").collect()]
+    expected = sorted(rows, key=lambda r: (r[0], -1 if r[1] is None else r[1]))
+    assert [r[:2] for r in got] == expected
+    assert [r[2] for r in got] == list(range(1001)) and {r[3] for r in got} == {1001}
+    assert [r[4] for r in got] == sorted(r[4] for r in got)
+    assert number_rows(df.limit(0), ["a"]).count() == 0
+
+
+def test_copies_are_rows_equal_in_every_column(spark):
+    rows = [(4, "a", "1", 2), (3, "a", "1", 2), (2, "a1", "", 2), (1, "a", None, 2), (5, "a", None, 2), (6, None, "a", 2), (7, "a", "12", None)]
+    df = spark.createDataFrame(rows, "line_no long, x string, y string, z int").withColumn("src_file", F.lit("f"))
+    found = exact_copies(df, ["x", "y", "z"]).collect()
+    assert {(r["line_no"], r["copies"]) for r in found} == {(3, 2), (2, 1), (1, 2), (6, 1), (7, 1)}
+
+
+def test_intermediate_tables_are_deleted_and_the_result_stays(spark, sf0001):
+    before = set(_work_folders(spark))
+    cleaned = cleaning.clean_reports(spark, sf0001)
+    left = {name.split("-")[0] for name in set(_work_folders(spark)) - before}
+    assert cleaned.count() > 0 and left == {"clean_reports"}
+
+
+def _work_folders(spark) -> list[str]:
+    root = os.path.join(checkpoint_root(spark), "panelcast")
+    return os.listdir(root) if os.path.isdir(root) else []
+
+
 def test_text_parsing(spark):
     # Made-up delivered texts, including the dirty forms the offices send.
     rows = [("2020-01-05", "23,4"), ("2020-1-5", " 12.5 "), ("2020-02-30", "NULL"), ("05/01/2020", "-0"), ("", "NA"), (None, None)]
