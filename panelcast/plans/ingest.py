@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.cleaning import current_versions, invalid_reason, valid_lines
 from panelcast.operators.panel import PANEL_COLUMNS, panel_from_current
+from panelcast.sources.sinks import by_partition
 from panelcast.spec import DATE_TEXT, ENTITY, EXTRACT_COLUMNS, PERIOD
 
 PANEL_BUCKETS = 64
@@ -114,7 +115,7 @@ class ExtractStore:
             load_id = uuid.uuid4().hex
             tagged = new.withColumn("load_id", F.lit(load_id))
             valid = valid_lines(tagged)
-            (valid.write.mode("append").partitionBy(PERIOD, "load_id").parquet(self.path("valid")))
+            (by_partition(valid, PERIOD).write.mode("append").partitionBy(PERIOD, "load_id").parquet(self.path("valid")))
             bad = tagged.withColumn("reason", invalid_reason()).filter(F.col("reason").isNotNull())
             bad = bad.select("line_no", "src_file", ENTITY, DATE_TEXT, "reason", "load_id")
             bad.write.mode("append").partitionBy("load_id").parquet(self.path("quarantine"))
@@ -149,7 +150,7 @@ class ExtractStore:
         cur = current_versions(scope)
         cols = [c for c in _current_columns() if c != PERIOD] + [PERIOD]
         (
-            cur.select(*cols)
+            by_partition(cur.select(*cols), PERIOD)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PERIOD)
@@ -172,7 +173,7 @@ class ExtractStore:
         scope = cur.join(F.broadcast(touched), on="_bucket", how="left_semi").drop("_bucket")
         panel = panel_from_current(scope).withColumn("_bucket", bucket)
         (
-            panel.write.mode("overwrite")
+            by_partition(panel, "_bucket").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_bucket")
             .parquet(self.path("panel"))

@@ -7,9 +7,10 @@ Every sink is a ``foreachBatch`` writer that stores the batch under its own
 the same lines after a restart, so a replay rewrites the same folder and no
 line is stored twice.  Progress lives in the query's checkpoint folder.
 
-Derived tables (current reports, national totals) are recomputed only for the
-months the batch touches, from all stored lines, so late lines and revisions
-update earlier months and a replay produces the same partitions.
+Derived tables (current reports, national totals) are brought up to date only for
+the months the batch touches: its lines meet those months' current rows, never all
+stored lines.  The merged rows are written beside the table before they replace its
+partitions, so a batch that was stopped half way finds them and no report is lost.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.operators.cleaning import current_versions, invalid_reason, valid_lines
 from panelcast.plans.ingest import _current_columns, _exists
+from panelcast.session import delete_folder
 from panelcast.sources.extracts import EXTRACT_SCHEMA
+from panelcast.sources.sinks import by_partition
 from panelcast.spec import DATE_TEXT, ENTITY, EXTRACT_COLUMNS, PERIOD, TARGET
 
 
@@ -47,7 +50,7 @@ def _batch_path(root: str, table: str, batch_id: int) -> str:
 def _store_lines(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     """Write the batch's valid lines and quarantined lines; return the valid ones."""
     valid = valid_lines(batch)
-    valid.write.mode("overwrite").partitionBy(PERIOD).parquet(_batch_path(root, "valid", batch_id))
+    by_partition(valid, PERIOD).write.mode("overwrite").partitionBy(PERIOD).parquet(_batch_path(root, "valid", batch_id))
     bad = batch.withColumn("reason", invalid_reason()).filter(F.col("reason").isNotNull())
     bad.select("line_no", "src_file", ENTITY, DATE_TEXT, "reason").write.mode("overwrite").parquet(
         _batch_path(root, "quarantine", batch_id)
@@ -59,14 +62,22 @@ def stored_valid(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, "valid")).drop("batch_id")
 
 
-def _merge_current(spark: SparkSession, root: str, batch_valid: DataFrame) -> DataFrame:
-    """Recompute ``current`` for the months in the batch from all stored lines."""
+def _merge_current(spark: SparkSession, root: str, batch_valid: DataFrame, batch_id: int) -> DataFrame:
+    """Let the batch's lines replace older current rows of their months; returns those months."""
     touched = batch_valid.select(PERIOD).distinct()
-    scope = stored_valid(spark, root).join(F.broadcast(touched), on=PERIOD, how="left_semi")
-    cur = current_versions(scope)
-    cols = [c for c in _current_columns() if c != PERIOD] + [PERIOD]
-    path = os.path.join(root, "current")
-    cur.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(path)
+    lines = batch_valid.select(*[c for c in _current_columns() if c != PERIOD], PERIOD)
+    path, merged = os.path.join(root, "current"), _batch_path(root, "merged", batch_id)
+    stopped = _exists(spark, os.path.join(merged, "_SUCCESS"))
+    if not stopped:
+        if _exists(spark, path):
+            known = spark.read.schema(lines.schema).parquet(path)
+            known = known.join(F.broadcast(touched), on=PERIOD, how="left_semi")  # months: bounded by the calendar
+            lines = lines.unionByName(known)
+        current_versions(lines).select(*lines.columns).write.mode("overwrite").parquet(merged)
+    rows = by_partition(spark.read.schema(lines.schema).parquet(merged), PERIOD)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(path)
+    if not stopped:
+        delete_folder(spark, merged)
     return touched
 
 
@@ -105,7 +116,7 @@ def start_upsert(lines: DataFrame, root: str, checkpoint: str, totals: bool = Fa
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         with _held(batch):
-            touched = _merge_current(spark, root, _store_lines(batch, batch_id, root))
+            touched = _merge_current(spark, root, _store_lines(batch, batch_id, root), batch_id)
             if totals:
                 cur = spark.read.parquet(os.path.join(root, "current"))
                 t = cur.join(F.broadcast(touched), on=PERIOD, how="left_semi").groupBy(PERIOD).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from panelcast.operators.panel import PANEL_COLUMNS, panel_from_current
 from panelcast.plans.ingest import ExtractStore, ingest_all
 from panelcast.plans.inputs import extract_lines
 from panelcast.session import new_work_dir
+from panelcast.sources.extracts import EXTRACT_SCHEMA
 from panelcast.spec import EXTRACT_COLUMNS
 from panelcast.streaming import jobs as stream_jobs
 from panelcast.streaming.extract_streams import (
@@ -80,6 +82,21 @@ def test_rerun_merges_a_load_that_a_stopped_run_left(spark, sf0001):
     assert_matches(ingest_jobs.current_report_table(store), sf0001, sql.UPSERT_CURRENT_REPORTS_SQL, KEY)
 
 
+def test_a_small_load_writes_few_files_a_month_and_a_late_line_replaces_no_newer_one(spark, tmp_path):
+    # Made-up reports: the newer count arrives first, in a batch of its own.
+    newer, older, other = [("2021-05-01", 9, 2), ("2021-05-01", 4, 1), ("2021-06-01", 7, 1)]
+    root, landing, ckpt = (str(tmp_path / name) for name in ("out", "landing", "checkpoint"))
+    for number, batch in enumerate([[newer], [older, other]]):
+        rows = [(number * 10 + i, "f", datetime(2022, 1, day), 1, month, cases) for i, (month, cases, day) in enumerate(batch)]
+        lines = spark.createDataFrame(rows, "line_no long, src_file string, received_at timestamp, cd_municipio long, dt_notificacao string, qntd_casos long")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA if f.name not in lines.columns]
+        lines.select("*", *missing).repartition(4).write.mode("append").parquet(landing)
+        run_to_end(start_upsert(read_line_stream(spark, landing), root, ckpt))
+    assert {(str(r["period"]), r["qntd_casos"]) for r in current_table(spark, root).collect()} == {("2021-05-01", 9), ("2021-06-01", 7)}
+    months = [os.path.join(root, "current", d) for d in os.listdir(os.path.join(root, "current")) if d.startswith("period=")]
+    assert [sum(f.endswith(".parquet") for f in os.listdir(m)) for m in months] == [1, 1]
+
+
 def test_stream_restart_from_checkpoint(spark, sf0001, tmp_path):
     # Land the extract as several files so the stream sees several micro-batches.
     landing = str(tmp_path / "landing")
