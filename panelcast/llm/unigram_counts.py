@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from functools import lru_cache
+from sys import getsizeof
 
 import ahocorasick
 import pyarrow as pa
@@ -21,7 +22,8 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-REMEMBERED = 1_000_000
+#: Bytes that a worker's remembered words may take; when full it starts afresh.
+REMEMBERED = 128 << 20
 
 
 def sentencepiece_vocabulary(path: str) -> bytes:
@@ -32,13 +34,19 @@ def sentencepiece_vocabulary(path: str) -> bytes:
     return json.dumps({"pieces": {model.id_to_piece(i): model.get_score(i) for i in plain}, "bytes": any(map(model.is_byte, ids))}).encode()
 
 
+class Counts(dict):
+    """Number of pieces of the words met so far, and the bytes that they take."""
+
+    size = 0
+
+
 @dataclass(frozen=True)
 class Counter:
     automaton: ahocorasick.Automaton
     unknown: float
     bytes: bool
     by_word: bool
-    known: dict[str, int]
+    known: Counts
 
     def pieces(self, text: str) -> int:
         """Number of pieces of the best segmentation of ``text``, whose spaces are already marked."""
@@ -76,11 +84,13 @@ class Counter:
                 gap = "" if word else gap + SPACE
             words = joined + [gap[1:]] * bool(gap)
         known = self.known
-        if len(known) > REMEMBERED:
+        if known.size > REMEMBERED:
             known.clear()
+            known.size = 0
         for word in set(words):
             if word not in known:
                 known[word] = self.pieces(SPACE + word)
+                known.size += getsizeof(word) + 100  # and its place in the table
         return sum(map(known.__getitem__, words))
 
 
@@ -93,7 +103,7 @@ def counter(vocabulary: bytes) -> Counter:
     automaton.make_automaton()
     # Texts may be cut before a space unless a piece reaches over the cut.
     by_word = SPACE in held["pieces"] and not any(SPACE in piece.lstrip(SPACE) for piece in held["pieces"])
-    return Counter(automaton, min(held["pieces"].values()) - UNKNOWN_PENALTY, held["bytes"], by_word, {})
+    return Counter(automaton, min(held["pieces"].values()) - UNKNOWN_PENALTY, held["bytes"], by_word, Counts())
 
 
 def count_tokens(docs: DataFrame, vocabulary: bytes) -> DataFrame:

@@ -252,3 +252,14 @@ def test_remembered_pieces_are_bounded_by_bytes(monkeypatch):
     for at in range(0, 300, 20):
         assert byte_bpe.encode_texts(texts[at : at + 20], ranks).to_pylist() == whole[at : at + 20]
         assert byte_bpe._memory(ranks).size < 100_000 + 20 * 6_000
+
+
+def test_remembered_words_are_bounded_by_bytes(monkeypatch):
+    vocabulary = unigram_counts.sentencepiece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    counter = unigram_counts.counter(vocabulary)
+    texts = [f"{chr(0x4E00 + i)}{'漢字' * 200}" for i in range(100)]
+    whole = [counter.count(t) for t in texts]
+    monkeypatch.setattr(unigram_counts, "REMEMBERED", 10_000)
+    for text, count in zip(texts, whole):
+        assert counter.count(text) == count
+        assert counter.known.size < 10_000 + 2_000
