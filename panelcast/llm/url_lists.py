@@ -3,7 +3,9 @@
 Lists change: entries are added and removed on dates.  The dated entries become validity
 intervals, and a capture meets those that were active when it was fetched.  Pattern and
 month together are the join key, so a host with a large share of all captures is
-spread over its months, and only intervals that touch the month are compared.
+spread over its months, and only intervals that touch the month are compared.  A top-level
+domain such as ``com`` is part of most captures' keys, so its captures are also dealt out by
+url, and the few entries that name one are repeated for every part.
 """
 
 from __future__ import annotations
@@ -12,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Parts into which the captures of one top-level domain and month are dealt.
+PARTS = 64
+
+
 def _month(at: Column) -> Column:
     return (F.year(at) * 12 + F.month(at)).cast("int")
 
@@ -49,12 +55,16 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     category.  A null url or time meets no entry and is not blocked; repeated rows are judged alike.
     """
     seen = captures.select("url", "fetched_at").na.drop().distinct()
+    shared = ~F.contains("pattern", F.lit("."))
     keyed = seen.withColumns({"pattern": F.explode(url_keys(F.col("url"))), "month": _month(F.col("fetched_at"))})
+    keyed = keyed.withColumn("part", F.when(shared, F.pmod(F.xxhash64("url"), F.lit(PARTS))).otherwise(0))
     last = captures.agg(F.max("fetched_at")).first()[0]
     ends = F.least(F.coalesce("valid_to", F.lit(last)), F.lit(last))
     spans = validity_intervals(entries).filter(F.col("valid_from") <= F.lit(last))
     monthly = spans.withColumn("month", F.explode(F.sequence(_month(F.col("valid_from")), F.greatest(_month(ends), _month(F.col("valid_from"))))))
-    active = keyed.join(monthly, ["pattern", "month"]).filter("valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)")
+    every, first = (F.sequence(F.lit(0), F.lit(last)).cast("array<bigint>") for last in (PARTS - 1, 0))
+    monthly = monthly.withColumn("part", F.explode(F.when(shared, every).otherwise(first)))
+    active = keyed.join(monthly, ["pattern", "month", "part"]).filter("valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)")
     entry = F.struct("category", "pattern", "valid_from")
     rank = F.struct(F.length("pattern"), "valid_from", "category", "pattern")
     decided = active.groupBy("url", "fetched_at").agg(F.max_by(entry, rank).alias("entry"), F.count(F.lit(1)).alias("n_active"))

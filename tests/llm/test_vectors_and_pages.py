@@ -61,3 +61,31 @@ def test_captures_meet_the_entries_of_their_time(spark):
     ).collect()
     assert len(judged) == len(captures)
     assert {r["page_id"] for r in judged if r["blocked"]} == {2, 3, 5}
+
+
+def test_blocked_captures_match_a_replay_of_the_lists(spark):
+    draw = random.Random(5)
+    patterns = ["example", "a.example", "b.a.example", "a.example/x", "a.example/x/y", "c.example"]
+    # No two changes of one entry share a moment.
+    moments = draw.sample(range(1, 360), 60)
+    entries = [(draw.choice(["adult", "spam"]), draw.choice(patterns), datetime.fromordinal(737_791 + m), draw.random() < 0.6) for m in moments]
+    places = [("example", []), ("a.example", ["x", "y", "z"]), ("b.a.example", ["x"]), ("c.example", []), ("d.example", ["x"]), ("d.test", [])]
+    captures = []
+    for page in range(400):
+        host, path = draw.choice(places)
+        path = path[: draw.randint(0, 3)]
+        captures.append((page, "http://" + "/".join([host, *path]), datetime.fromordinal(737_791 + draw.randint(0, 400)), host, path))
+    expected = {}
+    for page, _, at, host, path in captures:
+        names = {".".join(host.split(".")[i:]) for i in range(host.count(".") + 1)} | {"/".join([host, *path[: i + 1]]) for i in range(len(path))}
+        state = {}
+        for category, pattern, listed, active in sorted(entries, key=lambda e: e[2]):
+            if listed <= at and pattern in names:
+                state[category, pattern] = active
+        expected[page] = sum(state.values())
+    judged = url_lists.filter_captures(
+        spark.createDataFrame([c[:3] for c in captures], "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame(entries, "category string, pattern string, listed_at timestamp, active boolean"),
+    ).collect()
+    assert {r["page_id"]: r["n_active"] for r in judged} == expected
+    assert all(r["blocked"] == (expected[r["page_id"]] > 0) for r in judged) and 0 < sum(r["blocked"] for r in judged) < 400
