@@ -7,6 +7,8 @@ import math
 import random
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from panelcast.llm import top_inner_products, url_lists, warc
@@ -34,6 +36,28 @@ def test_empty_vectors_meet_each_other_only(spark):
     assert sorted(map(tuple, got.collect())) == [(0, 1, 3, 0), (0, 2, 60, 0), (50, 1, 51, 256 * 128)]
 
 
+def test_a_search_task_holds_only_a_block_of_candidates_at_once(monkeypatch):
+    monkeypatch.setattr(top_inner_products, "BLOCK_VALUES", 400)
+    draw, held = np.random.default_rng(2), []
+    vectors = draw.integers(-9, 9, (3000, 40)).astype(float)
+    vectors[1500] *= 2.0**40  # beyond what doubles add up exactly
+
+    def rows(ids, offered):
+        flat = pa.array(vectors[ids].ravel())
+        columns = [np.zeros(len(ids), np.int32), np.full(len(ids), 40, np.int32), np.full(len(ids), offered), np.array(ids)]
+        lists = pa.ListArray.from_arrays(np.arange(0, 40 * len(ids) + 1, 40, dtype=np.int32), flat)
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], ["cell", "width", "offered", "vec_id", "vector"])
+
+    meet = top_inner_products.Best.meet
+    monkeypatch.setattr(top_inner_products.Best, "meet", lambda self, ids, block: (held.append(len(ids)), meet(self, ids, block)))
+    stream = [rows([0, 7, 9], False), *(rows(range(at, at + 10), True) for at in range(0, 3000, 10))]
+    found = pa.Table.from_batches(top_inner_products._search(5)(iter(stream))).to_pylist()
+    assert max(held) <= 20 and sum(held) == 3000
+    for query in (0, 7, 9):
+        scores = sorted((-sum(int(a) * int(b) for a, b in zip(vectors[query], v)), i) for i, v in enumerate(vectors) if i != query)
+        assert [(-r["score"], r["vec_id"]) for r in found if r["query_id"] == query] == scores[:5]
+
+
 def test_archives_store_large_payloads_once_and_read_back(spark, tmp_path):
     page = "<p>é\r\n\r\nWARC/1.1\r\n</p>"
     html = {1: page * 100, 2: page * 100, 3: "small", 4: "small", 5: None, 6: page * 100, 7: "x" * 1000}
