@@ -42,6 +42,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def registry_rows(lines: DataFrame, load_id: str) -> DataFrame:
+    """One row per file of ``lines``, in one partition.  Only these rows meet there: the lines are counted where they are."""
+    files = lines.groupBy("src_file").agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n_lines"))
+    return files.withColumn("load_id", F.lit(load_id)).repartition(1)
+
+
 class ExtractStore:
     """The ingest store under ``root`` (see the module docstring)."""
 
@@ -107,10 +113,7 @@ class ExtractStore:
             new = new.join(picked.select("src_file"), on="src_file", how="left_semi")
         new = new.cache()
         try:
-            manifest = new.groupBy("src_file").agg(
-                F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n_lines")
-            )
-            if manifest.isEmpty():
+            if new.isEmpty():
                 return None
             load_id = uuid.uuid4().hex
             tagged = new.withColumn("load_id", F.lit(load_id))
@@ -120,8 +123,7 @@ class ExtractStore:
             bad = bad.select("line_no", "src_file", ENTITY, DATE_TEXT, "reason", "load_id")
             bad.write.mode("append").partitionBy("load_id").parquet(self.path("quarantine"))
             # Commit: the registry rows are written last, as one file.
-            reg = manifest.withColumn("load_id", F.lit(load_id)).coalesce(1)
-            reg.write.mode("append").partitionBy("load_id").parquet(self.path("loaded"))
+            registry_rows(new, load_id).write.mode("append").partitionBy("load_id").parquet(self.path("loaded"))
             return load_id
         finally:
             new.unpersist()

@@ -12,7 +12,7 @@ from panelcast.plans import ingest_jobs
 from panelcast.plans import ingest_sql as sql
 from panelcast.operators.cleaning import current_versions
 from panelcast.operators.panel import PANEL_COLUMNS, panel_from_current
-from panelcast.plans.ingest import ExtractStore, ingest_all
+from panelcast.plans.ingest import ExtractStore, ingest_all, registry_rows
 from panelcast.plans.inputs import extract_lines
 from panelcast.session import new_work_dir
 from panelcast.sources.extracts import EXTRACT_SCHEMA
@@ -60,6 +60,14 @@ def test_interrupted_load_is_invisible_and_rerun_adds_nothing(spark, sf0001):
                    sql.INGEST_EXTRACTS_SQL, ["line_no"])
 
 
+def test_registry_rows_meet_in_one_task_but_lines_do_not(spark, sf0001):
+    dealt = extract_lines(spark, sf0001).repartition(4, "src_file")
+    rows = registry_rows(dealt, "a")
+    assert rows.rdd.getNumPartitions() == 1
+    assert "Coalesce" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.agg(F.sum("n_lines")).first()[0] == dealt.count()
+
+
 def test_single_deliveries_refresh_the_panel_and_a_stopped_run_goes_on(spark, sf0001):
     lines = extract_lines(spark, sf0001)
     store = ExtractStore(spark, new_work_dir(spark, "single_deliveries"))
