@@ -254,24 +254,24 @@ def example_texts(count: int = 60) -> list[str]:
     return texts
 
 
-def learn_trees(docs: DataFrame, text: str = "text", sample_docs: int = 20_000, keep_share: float = 0.95) -> Trees:
-    """Fit the trees on the candidates of about ``sample_docs`` texts, chosen by their hash, and of some made-up ones.
+def learn_trees(docs: DataFrame, text: str = "text", keep_share: float = 0.95) -> Trees:
+    """Fit the trees on the candidates of all texts, and of some made-up ones.
 
     Candidates that a fixed pattern confirms are the examples to resemble, and so are confirmed phone
     numbers without their country code.  The others are counterexamples, except the ends of phone numbers
     and what follows a word such as "tel" and touches no confirmed span: those may well be numbers
     that the patterns miss.  The threshold lets
     ``keep_share`` of those that were held out pass, and is never below an even chance.
+
+    Candidates with the same features are one weighted example, so the fit takes no longer for more texts.
     """
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    sample = docs.select(text).filter(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share * 1_000_000)
     made_up = F.explode(F.array(*map(F.lit, example_texts())))
-    sample = sample.union(docs.sparkSession.range(1).select(made_up))
+    texts = docs.select(text).union(docs.sparkSession.range(1).select(made_up))
     confirmed = lambda c: F.exists("known", lambda k: (k["start"] == c["start"]) & (k["end"] == c["end"]))
     touched = lambda c: F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
     phone_end = lambda c: F.exists("known", lambda k: (k["kind"] == "phone") & (k["start"] < c["start"]) & (k["end"] == c["end"]))
     unsure = lambda c: phone_end(c) | ((c["named"] == 1) & ~touched(c))
-    scanned = sample.select(F.explode(_segments(F.col(text))).alias("segment")).select(_scan(F.col("segment")).alias("s"))
+    scanned = texts.select(F.explode(_segments(F.col(text))).alias("segment")).select(_scan(F.col("segment")).alias("s"))
     found = scanned.select(F.col("s.known").alias("known"), F.explode(F.flatten("s.candidates")).alias("c"))
     scratch = Scratch(docs.sparkSession, "pii_candidates")
     table = scratch.keep(
@@ -281,16 +281,16 @@ def learn_trees(docs: DataFrame, text: str = "text", sample_docs: int = 20_000,
             "c.*",
         ).filter("label IS NOT NULL")
     )
-    rows = table.coalesce(4)
-    rows = rows.unionByName(_national(rows.filter("label = 1 AND kind = 'phone' AND plus = 1")))
+    rows = table.unionByName(_national(table.filter("label = 1 AND kind = 'phone' AND plus = 1")))
+    rows = scratch.keep(rows.groupBy("label", "held_out", *FEATURES).agg(F.count(F.lit(1)).alias("times")).coalesce(1))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.filter("NOT held_out"))
-    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=7).fit(vectors)
+    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=7, weightCol="times").fit(vectors)
     lines = tuple(tuple(x for x in t.toDebugString.splitlines() if re.search("If|Else|Predict", x)) for t in model.trees)
     trees = Trees(lines, tuple(model.treeWeights))
     margin = trees.margin({n: F.col(n) for n in FEATURES})
-    passed = rows.filter("held_out AND label = 1").agg(F.percentile(margin, F.lit(1 - keep_share))).first()[0]
+    passed = rows.filter("held_out AND label = 1").agg(F.percentile(margin, F.lit(1 - keep_share), F.col("times"))).first()[0]
     trees = Trees(lines, trees.weights, max(0.0, passed or 0.0))
-    scratch.drop(table)
+    scratch.drop(table, rows)
     return trees
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
@@ -175,6 +176,21 @@ def test_few_texts_keep_no_cards_or_addresses_readable(spark):
     assert masked == ["lamp [CARD] [CARD] door", "seen at 999.[IP] today", "stone 1234567890 lamp"]
 
 
+def test_trees_learn_from_every_text(spark, monkeypatch):
+    seen = []
+
+    def fit(self, rows):
+        seen.append(rows.filter("label = 1 AND at = 1").agg(F.sum("times")).first()[0])
+        raise InterruptedError
+
+    monkeypatch.setattr(pii.GBTClassifier, "fit", fit)
+    # Made-up addresses, a different one in each text.
+    docs = spark.range(25_000).select(F.format_string("write to someone%d@example.org", "id").alias("text"))
+    with pytest.raises(InterruptedError):
+        pii.learn_trees(docs)
+    assert 18_000 < seen[0] < 19_500  # a quarter is held out
+
+
 def test_phone_numbers_without_country_code_are_found(spark, number_texts):
     texts = ["river tel (415) 555-0134 lamp", "river (628) 555-0178 lamp", "river 1000023757 lamp", "river +1 (415) 555-0134 190.137.223.204"]  # made-up numbers
     found = pii.find_personal_data(documents(spark, texts), pii.learn_trees(documents(spark, number_texts)))
