@@ -7,6 +7,8 @@ municipality -> calendar parts and presence flags.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from panelcast.operators.cleaning import REPORT_KEY, current_versions, valid_lin
 from panelcast.operators.gapfill import LINEAR_BOTH, fill_gaps
 from panelcast.spec import COUNTS, ENTITY, FLAG_SOURCES, PERIOD, TEMP, WEATHER
 
+#: Delivered lines for each task that works on whole municipalities.
+LINES_PER_TASK = 500_000
+
 PANEL_COLUMNS = [ENTITY, PERIOD, *COUNTS, *WEATHER, "year", "month", *FLAG_SOURCES]
 
 
@@ -28,6 +33,16 @@ def aggregate_units(current: DataFrame) -> DataFrame:
     )
 
 
+def by_municipality(panel: DataFrame, lines: DataFrame) -> DataFrame:
+    """``panel`` dealt out by municipality for all windows that follow.
+
+    The number of tasks follows the number of delivered lines, so what a task sorts and holds does
+    not grow with the table.  A municipality has one row a month, so none is large.
+    """
+    tasks = max(panel.sparkSession.sparkContext.defaultParallelism, ceil(lines.count() / LINES_PER_TASK))
+    return panel.repartition(tasks, ENTITY)
+
+
 def fill_entity_weather(panel: DataFrame) -> DataFrame:
     """Fill weather gaps per municipality in period order: linear by row position
     between neighbours, else the last earlier value, else the first later one."""
@@ -52,10 +67,10 @@ def monthly_reports(lines: DataFrame) -> DataFrame:
 
 def monthly_panel(lines: DataFrame) -> DataFrame:
     """The default cleaned panel from raw extract lines (text weather)."""
-    return finish_panel(fill_entity_weather(monthly_reports(lines)))
+    return finish_panel(fill_entity_weather(by_municipality(monthly_reports(lines), lines)))
 
 
 def panel_from_current(current: DataFrame) -> DataFrame:
     """The panel from an already merged current-reports table."""
-    return finish_panel(fill_entity_weather(aggregate_units(current)))
+    return finish_panel(fill_entity_weather(by_municipality(aggregate_units(current), current)))
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from panelcast.operators import panel
 from panelcast.plans import cleaning, exploration, modelling_data, reporting
+from panelcast.plans.inputs import extract_lines
 
 JOBS = [
     (cleaning, "interpolate_file_order"),
@@ -38,6 +40,12 @@ def test_file_order_fill_windows_are_bucketed(spark, sf0001):
             raise AssertionError(f"unbucketed window: {line.strip()[:200]}")
 
 
+def test_tasks_follow_the_number_of_lines(spark, sf0001, monkeypatch):
+    lines = extract_lines(spark, sf0001).count()
+    monkeypatch.setattr(panel, "LINES_PER_TASK", lines // 20)
+    assert modelling_data.lag_features(spark, sf0001).rdd.getNumPartitions() == -(-lines // (lines // 20))
+
+
 def test_null_profile_stages(spark, sf0001):
     prof = exploration.null_profile_stages(spark, sf0001)
     stages = {r["stage"]: r["n"] for r in prof.groupBy("stage").count().withColumnRenamed("count", "n").collect()}
