@@ -72,21 +72,13 @@ def _codes(lang: str, words: pa.DictionaryArray, pieces: np.ndarray, parts: int)
         spread = mixed[places]
         spread = (spread ^ (spread >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
         spread ^= spread >> np.uint64(29)
-        part = (spread >> np.uint64(32)) % np.uint64(parts)
+        part = (spread >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         yield places, part << np.uint64(32) | spread & np.uint64(0xFFFFFFFF)
 
 
 def _slots(keys: np.ndarray) -> np.ndarray:
     """The bits that phrases have in the bitmap."""
-    return ((keys + (keys >> np.uint64(32)) * np.uint64(0x9E3779B1)) % np.uint64(BITMAP_BITS)).astype(np.int64)
-
-
-def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, each with the sum of its counts."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
-    return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
+    return ((keys + (keys >> np.uint64(32)) * np.uint64(0x9E3779B1)) & np.uint64(BITMAP_BITS - 1)).astype(np.int64)
 
 
 def _summaries(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -102,9 +94,10 @@ def _summaries(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Rec
 
 
 class Summary:
-    """A Misra-Gries summary: no counter is short by ``min_count`` or more.
+    """A Misra-Gries summary of 4-byte keys: no counter is short by ``min_count`` or more.
 
     Should a partition have more mass than its capacity allows for, the capacity doubles.
+    Counts above ``min_count`` tell nothing more, so a key and its count are sorted as one number.
     """
 
     def __init__(self, min_count: int, capacity: int):
@@ -112,7 +105,11 @@ class Summary:
         self.keys, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64)
 
     def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self.keys, self.counts = _added(np.concatenate([self.keys, keys]), np.concatenate([self.counts, counts]))
+        counts = np.minimum(np.concatenate([self.counts, counts]), self.min_count)
+        both = np.sort(np.concatenate([self.keys, keys]) << np.uint64(32) | counts.astype(np.uint64))
+        keys = both >> np.uint64(32)
+        starts = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
+        self.keys, self.counts = keys[starts], np.add.reduceat((both & np.uint64(0xFFFFFFFF)).astype(np.int64), starts)
         while len(self.keys) > self.capacity:
             least = np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1]
             if self.taken + least >= self.min_count:
@@ -127,26 +124,31 @@ class Summary:
 
 
 def _survivors(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
-    """Merge the summaries of a hash partition; the bits of what may be frequent, from 1 on."""
-    summary, waiting, size = Summary(min_count, 2 * PART_BYTES // min_count + 1), [], 0
+    """Merge the summaries of the one hash partition in a task; the bits of what may be frequent, from 1 on."""
+    summary, waiting, size, part = Summary(min_count, 2 * PART_BYTES // min_count + 1), [], 0, 0
     for batch in batches:
-        for part, codes, counts in zip(*batch.columns):
-            keys = np.frombuffer(codes.as_buffer(), np.uint32).astype(np.uint64) | np.uint64(part.as_py() << 32)
-            waiting.append((keys, np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)))
-            size += len(keys)
+        part = batch["part"][0].as_py() if len(batch) else part
+        for codes, counts in zip(batch["codes"], batch["counts"]):
+            waiting.append([np.frombuffer(c.as_buffer(), np.uint32).astype(kind) for c, kind in ((codes, np.uint64), (counts, np.int64))])
+            size += len(waiting[-1][0])
             if size >= summary.capacity:
                 summary.merge(*map(np.concatenate, zip(*waiting)))
                 waiting, size = [], 0
     if waiting:
         summary.merge(*map(np.concatenate, zip(*waiting)))
-    yield pa.RecordBatch.from_arrays([pa.array(_slots(summary.survivors()) + 1)], ["slot"])
+    yield pa.RecordBatch.from_arrays([pa.array(_slots(summary.survivors() | np.uint64(part << 32)) + 1)], ["slot"])
+
+
+def by_part(summaries: DataFrame, parts: int) -> DataFrame:
+    """One task for each hash partition: with hashed numbers some tasks would get several, and others none."""
+    return summaries.repartitionById(parts, "part")
 
 
 def _bitmap(slots: DataFrame) -> np.ndarray:
     """The bitmap of all slots, never above its fixed size."""
     rows = slots.groupBy(F.bitmap_bucket_number("slot").alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for at, bits in rows.toLocalIterator():
+    for at, bits in rows.collect():
         bitmap[(at - 1) * len(bits) : at * len(bits)] = np.frombuffer(bits, np.uint8)
     return bitmap
 
@@ -174,7 +176,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // PART_BYTES)
     summaries = texts.mapInArrow(partial(_summaries, parts=parts), "part int, codes binary, counts binary")
-    slots = summaries.repartition(parts, "part").mapInArrow(partial(_survivors, min_count=min_count), "slot long")
+    slots = by_part(summaries, parts).mapInArrow(partial(_survivors, min_count=min_count), "slot long")
     marked = spark.sparkContext.broadcast(_bitmap(slots))
     counted = texts.mapInArrow(partial(_counts, parts=parts, marked=marked), "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= min_count) | (F.col("phrase") == ""))

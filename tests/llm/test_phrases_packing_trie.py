@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelcast.llm import packing, phrases, prefix_trie
@@ -69,6 +70,12 @@ def test_a_full_summary_loses_no_frequent_key(capacity):
     assert summary.capacity == capacity or capacity < len(keys) / 30
 
 
+def test_every_hash_partition_has_a_task_of_its_own(spark):
+    dealt = phrases.by_part(spark.range(0, 100).selectExpr("cast(id % 20 as int) as part"), 20)
+    tasks = dealt.withColumn("task", F.spark_partition_id()).distinct().collect()
+    assert len({r["part"] for r in tasks}) == len({r["task"] for r in tasks}) == len(tasks) == 20
+
+
 @pytest.fixture(scope="module")
 def settings():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
