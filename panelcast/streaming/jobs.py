@@ -1,7 +1,8 @@
 """Streaming jobs over the delivered lines of a tables folder.
 
-The extract table itself is the landing data, one file or a folder of part files.  The
-query takes up to ``FILES_PER_BATCH`` files at a time and runs until all are processed.
+The extract table itself is the landing data, one file or a folder of part files.  A run
+takes all files that have arrived as one batch.  Every batch rewrites the current rows of its
+months, so a number of batches that grew with the files would rewrite them ever more often.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from panelcast.streaming.extract_streams import (
     totals_table,
 )
 
-FILES_PER_BATCH = 64
+#: The most files in one batch; None for all that have arrived.
+FILES_PER_BATCH: int | None = None
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:

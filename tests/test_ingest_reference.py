@@ -17,6 +17,7 @@ from panelcast.plans.inputs import extract_lines
 from panelcast.session import new_work_dir
 from panelcast.sources.extracts import EXTRACT_SCHEMA
 from panelcast.spec import EXTRACT_COLUMNS
+from panelcast.streaming import extract_streams
 from panelcast.streaming import jobs as stream_jobs
 from panelcast.streaming.extract_streams import (
     current_table,
@@ -128,3 +129,11 @@ def test_streams_read_a_folder_of_part_files_in_batches(spark, sf0001, tmp_path,
     monkeypatch.setattr(module, "FILES_PER_BATCH", 2)
     extract_lines(spark, sf0001).repartition(5, "line_no").write.parquet(str(tmp_path / "case_reports.parquet"))
     assert_matches(getattr(module, name)(spark, str(tmp_path)), sf0001, query, key)
+
+
+def test_a_run_merges_a_long_backlog_once(spark, sf0001, tmp_path, monkeypatch):
+    extract_lines(spark, sf0001).repartition(70, "line_no").write.parquet(str(tmp_path / "case_reports.parquet"))
+    merged, real = [], extract_streams._merge_current
+    monkeypatch.setattr(extract_streams, "_merge_current", lambda *a: merged.append(a[-1]) or real(*a))
+    assert_matches(stream_jobs.stream_upsert_current(spark, str(tmp_path)), sf0001, sql.UPSERT_CURRENT_REPORTS_SQL, KEY)
+    assert merged == [0]
