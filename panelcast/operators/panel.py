@@ -17,8 +17,8 @@ from panelcast.operators.cleaning import REPORT_KEY, current_versions, valid_lin
 from panelcast.operators.gapfill import LINEAR_BOTH, fill_gaps
 from panelcast.spec import COUNTS, ENTITY, FLAG_SOURCES, PERIOD, TEMP, WEATHER
 
-#: Delivered lines for each task that works on whole municipalities.
-LINES_PER_TASK = 500_000
+#: Delivered lines for each task that works on whole months or municipalities.
+LINES_PER_TASK = 250_000
 
 PANEL_COLUMNS = [ENTITY, PERIOD, *COUNTS, *WEATHER, "year", "month", *FLAG_SOURCES]
 
@@ -33,14 +33,14 @@ def aggregate_units(current: DataFrame) -> DataFrame:
     )
 
 
-def by_municipality(panel: DataFrame, lines: DataFrame) -> DataFrame:
-    """``panel`` dealt out by municipality for all windows that follow.
+def dealt_out(table: DataFrame, lines: DataFrame, *keys: str) -> DataFrame:
+    """``table`` dealt out by ``keys`` for all aggregates and windows that follow.
 
     The number of tasks follows the number of delivered lines, so what a task sorts and holds does
-    not grow with the table.  A municipality has one row a month, so none is large.
+    not grow with the table.
     """
-    tasks = max(panel.sparkSession.sparkContext.defaultParallelism, ceil(lines.count() / LINES_PER_TASK))
-    return panel.repartition(tasks, ENTITY)
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, ceil(lines.count() / LINES_PER_TASK))
+    return table.repartition(tasks, *keys)
 
 
 def fill_entity_weather(panel: DataFrame) -> DataFrame:
@@ -60,17 +60,21 @@ def finish_panel(panel: DataFrame) -> DataFrame:
 
 
 def monthly_reports(lines: DataFrame) -> DataFrame:
-    """One row per municipality and month from raw extract lines, weather gaps left open."""
+    """One row per municipality and month from raw extract lines, weather gaps left open.
+
+    Few lines are replaced by later ones, so they are dealt out before they are compared: a task that
+    reads a large file would have to sort all of its lines, only to send nearly as many on.
+    """
     needed = valid_lines(lines).select(*REPORT_KEY, "received_at", "line_no", *COUNTS, *WEATHER)
-    return aggregate_units(current_versions(needed))
+    return aggregate_units(current_versions(dealt_out(needed, lines, ENTITY, PERIOD)))
 
 
 def monthly_panel(lines: DataFrame) -> DataFrame:
     """The default cleaned panel from raw extract lines (text weather)."""
-    return finish_panel(fill_entity_weather(by_municipality(monthly_reports(lines), lines)))
+    return finish_panel(fill_entity_weather(dealt_out(monthly_reports(lines), lines, ENTITY)))
 
 
 def panel_from_current(current: DataFrame) -> DataFrame:
     """The panel from an already merged current-reports table."""
-    return finish_panel(fill_entity_weather(by_municipality(aggregate_units(current), current)))
+    return finish_panel(fill_entity_weather(dealt_out(aggregate_units(current), current, ENTITY)))
 

@@ -46,6 +46,12 @@ def test_tasks_follow_the_number_of_lines(spark, sf0001, monkeypatch):
     assert modelling_data.lag_features(spark, sf0001).rdd.getNumPartitions() == -(-lines // (lines // 20))
 
 
+def test_lines_are_dealt_out_before_any_sort(spark, sf0001):
+    first_stage = _plan(modelling_data.lag_features(spark, sf0001)).rsplit("Exchange ", 1)[1]
+    assert "Scan parquet" in first_stage
+    assert "Sort" not in first_stage and "Aggregate" not in first_stage
+
+
 def test_null_profile_stages(spark, sf0001):
     prof = exploration.null_profile_stages(spark, sf0001)
     stages = {r["stage"]: r["n"] for r in prof.groupBy("stage").count().withColumnRenamed("count", "n").collect()}
